@@ -1,0 +1,24 @@
+"""Size-checked broadcasts and small dictionaries taken from tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest reference table that is broadcast to every task or inlined into a plan.
+MAX_BROADCAST_ROWS = 1_000_000
+MAX_INLINE_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the join to the planner."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def small_rows(df: DataFrame, max_rows: int = MAX_INLINE_ROWS, what: str = "table") -> list:
+    """Collect a dictionary-sized table, refusing one that is larger than ``max_rows``."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"{what} has more than {max_rows} rows; too large to inline")
+    return rows
