@@ -43,3 +43,23 @@ def hour_start(c: Column | str) -> Column:
     iso = _iso_text(c)
     return F.when(iso.try_cast("timestamp_ntz").isNotNull(),
                   F.concat(F.substring(iso, 1, 13), F.lit(":00:00")).try_cast("timestamp_ntz"))
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def wall_clock_instant(c: Column | str) -> Column:
+    """A wall-clock ``timestamp_ntz`` as the instant with the same reading in UTC.
+
+    Event-time watermarks need zoned timestamps; reading the wall clock as
+    UTC keeps hour boundaries on wall-clock hours whatever the session zone.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), c))
+
+
+def instant_wall_clock(c: Column | str) -> Column:
+    """Inverse of :func:`wall_clock_instant`."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch())
