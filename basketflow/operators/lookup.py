@@ -22,3 +22,14 @@ def small_rows(df: DataFrame, max_rows: int = MAX_INLINE_ROWS, what: str = "tabl
     if len(rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; too large to inline")
     return rows
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's parallelism when it has fewer partitions.
+
+    For CPU-heavy row-local work (text cleaning, scoring) on inputs stored as
+    a few large files.  Inputs that already have enough partitions pass
+    through untouched, so no shuffle is added at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(parallelism) if df.rdd.getNumPartitions() < parallelism else df

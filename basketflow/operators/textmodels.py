@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -121,15 +122,23 @@ def fit_kmeans(vectors: DataFrame, id_col: str, k: int = CLUSTERS, seeds=RESTART
     Clusters are renumbered from 0 by size descending, ties by the lowest
     member id.  Returns (assignments with ``Cluster``, centres in that order).
     """
-    data = vectors.select(id_col, features).persist(StorageLevel.MEMORY_AND_DISK)
-    best = None
-    for seed in seeds:
+    data = vectors.select(id_col, features)
+    parallelism = data.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < parallelism:
+        data = data.repartition(parallelism)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def run(seed: int):
         model = KMeans(k=k, seed=seed, maxIter=max_rounds, tol=0.0, featuresCol=features,
                        predictionCol="_raw_cluster").fit(data)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    model = best[1]
+        return model.summary.trainingCost, seed, model
+
+    # The restarts are independent; submitting them from several driver threads
+    # lets Spark run their (often small) iteration jobs side by side.
+    with ThreadPoolExecutor(max_workers=len(seeds)) as pool:
+        fitted = list(pool.map(run, seeds))
+    best = min(fitted, key=lambda f: (f[0], f[1]))
+    model = best[2]
     assigned = model.transform(data)
     sizes = (assigned.groupBy("_raw_cluster")
              .agg(F.count(F.lit(1)).alias("_n"), F.min(id_col).alias("_first")).collect())

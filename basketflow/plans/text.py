@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.text import Lexicon, WordLists, clean_text, terms, with_sentiment
 from basketflow.operators import textmodels as tm
+from basketflow.operators.lookup import spread
 from basketflow.session import work_path
 from basketflow.sources.tables import Tables
 
@@ -17,7 +18,7 @@ SCORING_CUTOFF = "2024-10-01 00:00:00"
 
 def cleaned_reviews(t: Tables, words: WordLists | None = None) -> DataFrame:
     words = words or WordLists.from_table(t.word_forms)
-    return t.product_reviews.withColumn("CleanedReviews", clean_text("Reviews", words))
+    return spread(t.product_reviews).withColumn("CleanedReviews", clean_text("Reviews", words))
 
 
 def review_documents(reviews: DataFrame) -> DataFrame:
