@@ -57,3 +57,20 @@ SELECT OrderID, total, paid, payments,
        WHEN paid = total THEN 'paid' WHEN paid < total THEN 'underpaid' ELSE 'overpaid' END AS state
 FROM j
 """
+
+
+def write_deduplicated_payments(spark: SparkSession, root: str, path: str) -> None:
+    """Write one row per payment id with its copy count."""
+    ops.dedupe_payments(Tables(spark, root).payments).write.mode("overwrite").parquet(path)
+
+
+def write_complete_payments(spark: SparkSession, headers: DataFrame, payments: DataFrame, path: str,
+                            seed: int = DEFAULT_SEED) -> int:
+    """Write payments plus backfilled ones to ``path``; returns the number of rows added.
+
+    Running it again on the written table adds nothing, because every order
+    then has a payment.
+    """
+    complete = ops.backfill_transactions(headers, payments, seed)
+    complete.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).count() - payments.count()

@@ -27,3 +27,16 @@ def ensure_reviews_job(spark: SparkSession, root: str, seed: int = DEFAULT_SEED)
     """Reviews backfilled only where the lines carry no review column yet."""
     t = Tables(spark, root)
     return ops.ensure_reviews(reviewable_lines(t), t.review_templates, seed).select(*ops.REVIEWED_LINE_COLUMNS)
+
+
+def rewrite_master_reviews(spark: SparkSession, master_path: str, templates: DataFrame, out_path: str,
+                           seed: int = DEFAULT_SEED) -> None:
+    """Rewrite a stored Orders_Master with Reviews and Ratings reset and refilled.
+
+    ``out_path`` must differ from ``master_path``: the plan reads the master
+    while it writes.
+    """
+    if out_path.rstrip("/") == master_path.rstrip("/"):
+        raise ValueError("write the reviewed master to a new path")
+    master = spark.read.parquet(master_path)
+    ops.backfill_reviews(master, templates, seed).orderBy("OrderItemID").write.mode("overwrite").parquet(out_path)

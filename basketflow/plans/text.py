@@ -103,16 +103,48 @@ def kmeans_clusters_job(spark: SparkSession, root: str, model_path: str | None =
             .select("ReviewID", "OrderItemID", F.when(F.col("Reviews").isNotNull(), F.col("Cluster")).alias("Cluster")))
 
 
-def lda_topics_job(spark: SparkSession, root: str) -> DataFrame:
-    """The ten leading terms of each of five LDA topics."""
-    vectors, model = review_vectors(Tables(spark, root))
-    return tm.topic_terms(tm.fit_lda(vectors), model.vocabulary)
+def fit_topic_model(spark: SparkSession, root: str, model_path: str):
+    """Fit the five-topic LDA model on the review TF-IDF matrix and save it with its vocabulary."""
+    vectors, tfidf = review_vectors(Tables(spark, root))
+    lda = tm.fit_lda(vectors)
+    lda.write().overwrite().save(f"{model_path}/lda")
+    spark.createDataFrame([(tfidf.to_json(),)], "model string").coalesce(1).write.mode("overwrite").text(
+        f"{model_path}/tfidf")
+    return lda, tfidf, vectors
+
+
+def load_topic_model(spark: SparkSession, model_path: str):
+    from pyspark.ml.clustering import LocalLDAModel
+    return (LocalLDAModel.load(f"{model_path}/lda"),
+            tm.TfidfModel.from_json(spark.read.text(f"{model_path}/tfidf").first()[0]))
+
+
+def lines_with_clusters(lines: DataFrame, reviews: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Attach each order line's review cluster by OrderItemID (latest review wins); unreviewed lines null."""
+    latest = (assigned.select("ReviewID", "Cluster")
+              .join(reviews.select("ReviewID", "OrderItemID", "SubmittedAt"), "ReviewID")
+              .groupBy("OrderItemID").agg(F.max_by("Cluster", F.struct("SubmittedAt", "ReviewID")).alias("Cluster")))
+    return lines.join(latest, "OrderItemID", "left")
+
+
+def lda_topics_job(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """The ten leading terms of each of five LDA topics; the model is kept for document mixtures."""
+    lda, tfidf, _ = fit_topic_model(spark, root, model_path or work_path(spark, "topic-model"))
+    return tm.topic_terms(lda, tfidf.vocabulary)
+
+
+def lda_document_topics(spark: SparkSession, root: str, model_path: str) -> DataFrame:
+    """Each review's mixture over the topics of the saved model at ``model_path``."""
+    lda, tfidf = load_topic_model(spark, model_path)
+    docs = review_documents(cleaned_reviews(Tables(spark, root)))
+    return tm.document_topics(lda, tfidf.vectors(docs, "_terms"), "ReviewID")
 
 
 def lda_document_topics_job(spark: SparkSession, root: str) -> DataFrame:
-    """Each review's mixture over the five LDA topics."""
-    vectors, model = review_vectors(Tables(spark, root))
-    return tm.document_topics(tm.fit_lda(vectors), vectors, "ReviewID")
+    """Each review's mixture over the five topics of the fitted (and saved) topic model."""
+    path = work_path(spark, "topic-model")
+    fit_topic_model(spark, root, path)
+    return lda_document_topics(spark, root, path)
 
 
 def review_cluster_scoring(spark: SparkSession, root: str, model_path: str,

@@ -76,3 +76,8 @@ WITH o AS (
 SELECT OrderID, order_status, tracking_status, UpdatedAt FROM o JOIN t USING (OrderID)
 WHERE order_status IS NULL OR tracking_status IS NULL OR order_status <> tracking_status
 """
+
+
+def write_reconciled_tracking(spark: SparkSession, root: str, path: str) -> None:
+    """Overwrite ``path`` with the reconciled tracking table."""
+    reconcile_tracking_job(spark, root).write.mode("overwrite").parquet(path)

@@ -58,3 +58,9 @@ def assert_same(spark_df, root: str, sql: str, tol: float = 1e-6):
                 assert abs(a - b) <= tol * max(1.0, abs(b)), (g, w)
             else:
                 assert a == b, (g, w)
+
+
+def same_rows(a, b) -> bool:
+    """Two collected row lists hold the same rows as multisets."""
+    from collections import Counter
+    return Counter(tuple(r) for r in a) == Counter(tuple(r) for r in b)
