@@ -107,10 +107,8 @@ def with_sentiment(df: DataFrame, text_col: str, lexicon: Lexicon, prefix: str =
     """
     val = literal_map(lexicon.valence)
     kind = literal_map(lexicon.kind)
-    toks = "_sent_tokens"
-    vals = "_sent_values"
+    toks, base, vals = "_sent_tokens", "_sent_base", "_sent_values"
     text = F.col(text_col)
-    scored = df.withColumn(toks, F.filter(F.split(text, " "), lambda w: F.length(w) > 1))
 
     def step(v, word, scale):
         k = kind[word]
@@ -120,27 +118,30 @@ def with_sentiment(df: DataFrame, text_col: str, lexicon: Lexicon, prefix: str =
                 .when(k == "negator", v * F.lit(NEGATION_FACTOR))
                 .otherwise(v))
 
-    def valence(t, i):
-        v0 = F.coalesce(val[t], F.lit(0.0)).cast("double")
-        adjusted = F.aggregate(
+    def scale_of(d):
+        return (F.when(d == 1, F.lit(DISTANCE_SCALES[0])).when(d == 2, F.lit(DISTANCE_SCALES[1]))
+                .otherwise(F.lit(DISTANCE_SCALES[2])))
+
+    def adjusted(v0, i):
+        return F.when(v0 == 0, v0).otherwise(F.aggregate(
             F.array(*[F.lit(d) for d in range(1, len(DISTANCE_SCALES) + 1)]), v0,
-            lambda acc, d: step(acc, F.get(F.col(toks), i - d),
-                                F.when(d == 1, F.lit(DISTANCE_SCALES[0]))
-                                .when(d == 2, F.lit(DISTANCE_SCALES[1])).otherwise(F.lit(DISTANCE_SCALES[2]))))
-        return F.when(v0 == 0, v0).otherwise(adjusted)
+            lambda acc, d: step(acc, F.get(F.col(toks), i - d), scale_of(d))))
 
-    scored = scored.withColumn(vals, F.transform(F.col(toks), valence))
     v = F.col(vals)
-    s = F.aggregate(v, F.lit(0.0), lambda a, x: a + x)
-    p = F.aggregate(v, F.lit(0.0), lambda a, x: a + F.when(x > 0, x + 1).otherwise(F.lit(0.0)))
-    m = F.aggregate(v, F.lit(0.0), lambda a, x: a + F.when(x < 0, F.lit(1.0) - x).otherwise(F.lit(0.0)))
-    z = F.size(F.filter(v, lambda x: x == 0)).cast("double")
-    total = p + m + z
+    scored = (df.withColumn(toks, F.filter(F.split(text, " "), lambda w: F.length(w) > 1))
+              .withColumn(base, F.transform(F.col(toks), lambda t: F.coalesce(val[t], F.lit(0.0)).cast("double")))
+              .withColumn(vals, F.transform(F.col(base), adjusted))
+              .withColumn("_sent_sum", F.aggregate(v, F.lit(0.0), lambda a, x: a + x))
+              .withColumn("_sent_pos", F.aggregate(v, F.lit(0.0), lambda a, x: a + F.when(x > 0, x + 1).otherwise(F.lit(0.0))))
+              .withColumn("_sent_neg", F.aggregate(v, F.lit(0.0), lambda a, x: a + F.when(x < 0, F.lit(1.0) - x).otherwise(F.lit(0.0))))
+              .withColumn("_sent_zero", F.size(F.filter(v, lambda x: x == 0)).cast("double")))
+    s_, p_, m_, z_ = (F.col(c) for c in ("_sent_sum", "_sent_pos", "_sent_neg", "_sent_zero"))
+    total = p_ + m_ + z_
 
     def share(x):
         return F.when(text.isNull(), F.lit(None)).when(total == 0, F.lit(0.0)).otherwise(F.bround(x / total, 3))
 
-    compound = F.when(text.isNotNull(), F.bround(s / F.sqrt(s * s + F.lit(COMPOUND_ALPHA)), 4))
-    return (scored.withColumn(f"{prefix}neg", share(m)).withColumn(f"{prefix}neu", share(z))
-            .withColumn(f"{prefix}pos", share(p)).withColumn(f"{prefix}compound", compound)
-            .drop(toks, vals))
+    compound = F.when(text.isNotNull(), F.bround(s_ / F.sqrt(s_ * s_ + F.lit(COMPOUND_ALPHA)), 4))
+    return (scored.withColumn(f"{prefix}neg", share(m_)).withColumn(f"{prefix}neu", share(z_))
+            .withColumn(f"{prefix}pos", share(p_)).withColumn(f"{prefix}compound", compound)
+            .drop(toks, base, vals, "_sent_sum", "_sent_pos", "_sent_neg", "_sent_zero"))
