@@ -68,15 +68,14 @@ def canonical_price(matched: DataFrame) -> DataFrame:
 def impute_price_range(lines: DataFrame, seed: int, key: str = "OrderItemID") -> DataFrame:
     """Fill null prices with a reproducible uniform draw in [least, greatest known Price].
 
-    Adds ``imputed``.  The bounds are one aggregated row attached to every line.
+    Adds ``imputed``.  The bounds are scalar subqueries evaluated once.
     """
-    bounds = lines.agg(F.min("Price").alias("_lo"), F.max("Price").alias("_hi"))
+    lo = lines.agg(F.min("Price")).scalar()
+    hi = lines.agg(F.max("Price")).scalar()
     u = uniform(seed, "impute_price_range", key)
-    drawn = F.bround(F.col("_lo").cast("double") + u * (F.col("_hi") - F.col("_lo")).cast("double"), 2).cast(MONEY)
-    out = lines.crossJoin(F.broadcast(bounds))
-    return (out.withColumn("imputed", F.col("Price").isNull() & F.col("_lo").isNotNull())
-            .withColumn("Price", F.coalesce(F.col("Price"), drawn))
-            .drop("_lo", "_hi"))
+    drawn = F.bround(lo.cast("double") + u * (hi - lo).cast("double"), 2).cast(MONEY)
+    return (lines.withColumn("imputed", F.col("Price").isNull() & lo.isNotNull())
+            .withColumn("Price", F.coalesce(F.col("Price"), drawn)))
 
 
 def round_money(lines: DataFrame) -> DataFrame:
