@@ -171,10 +171,11 @@ def validate_lines(items: DataFrame, headers: DataFrame, products: DataFrame) ->
 
 def name_price_conflicts(products: DataFrame) -> DataFrame:
     """Catalog names carried by products at two or more distinct prices."""
-    return (products.groupBy("Name").agg(
-        F.count(F.lit(1)).alias("products"),
-        F.count_distinct("Price").alias("prices"),
+    per_price = products.groupBy("Name", "Price").agg(F.count(F.lit(1)).alias("_n"), F.min("ProductID").alias("_first"))
+    return (per_price.groupBy("Name").agg(
+        F.sum("_n").alias("products"),
+        F.count("Price").alias("prices"),
         F.min("Price").alias("min_price"),
         F.max("Price").alias("max_price"),
-        F.min(F.when(F.col("Price").isNotNull(), F.col("ProductID"))).alias("first_product"),
+        F.min(F.when(F.col("Price").isNotNull(), F.col("_first"))).alias("first_product"),
     ).where(F.col("prices") >= 2))

@@ -113,13 +113,20 @@ def monthly_order_revenue_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_by_location_month(headers: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Orders, distinct buyers and stored revenue per shopper location and month."""
-    located = headers.join(shoppers.select("CustomerID", location_key().alias("Location")), "CustomerID")
-    return (located.groupBy("Location", F.trunc(F.to_date("OrderDate"), "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.count_distinct("CustomerID").alias("customers"),
-        F.coalesce(F.sum("TotalAmount"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
-        F.count_if(F.col("TotalAmount").isNull()).alias("null_totals")))
+    """Orders, distinct buyers and stored revenue per shopper location and month.
+
+    Orders are summed per (customer, month) before the join to shoppers, so
+    each customer is one row per month and the distinct count is a count.
+    """
+    per_customer = headers.groupBy("CustomerID", F.trunc(F.to_date("OrderDate"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum("TotalAmount").alias("_revenue"),
+        F.count_if(F.col("TotalAmount").isNull()).alias("_null_totals"))
+    located = per_customer.join(shoppers.select("CustomerID", location_key().alias("Location")), "CustomerID")
+    return (located.groupBy("Location", "month").agg(
+        F.sum("_orders").alias("orders"),
+        F.count(F.lit(1)).alias("customers"),
+        F.coalesce(F.sum("_revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+        F.sum("_null_totals").alias("null_totals")))
 
 
 def revenue_by_location_month_job(spark: SparkSession, root: str) -> DataFrame:
