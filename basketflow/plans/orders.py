@@ -401,3 +401,61 @@ def append_event_orders(spark: SparkSession, root: str, out_root: str, seed: int
     t.order_headers.unionByName(new.select(*t.order_headers.columns)).write.mode("overwrite").parquet(
         f"{base}/order_headers")
     return new
+
+
+def order_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order items with their order header; Completed reads Delivered, Pending reads In Transit."""
+    t = Tables(spark, root)
+    return ops.order_lines(t.order_items, t.order_headers).select(*event_ops.ORDER_LINE_COLUMNS)
+
+
+def catalog_matched_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order items equal to a catalog row on ProductID and Price (null equals null), with Name."""
+    t = Tables(spark, root)
+    return ops.match_catalog(t.order_items, t.products).select("OrderItemID", "OrderID", "ProductID", "Price",
+                                                               "Quantity", "Name")
+
+
+def name_first_prices_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog-matched Name: the price of its lowest-OrderItemID priced line."""
+    t = Tables(spark, root)
+    matched = ops.match_catalog(t.order_items, t.products)
+    return (matched.where(F.col("Price").isNotNull()).groupBy("Name")
+            .agg(F.min_by("Price", "OrderItemID").alias("first_price"), F.min("OrderItemID").alias("first_line")))
+
+
+def orders_without_payment_job(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that no payment names (anti join on OrderID)."""
+    t = Tables(spark, root)
+    return t.order_headers.join(t.payments.select("OrderID"), "OrderID", "left_anti")
+
+
+def column_bounds_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row with the id ranges, price range and date ranges the backfills start from."""
+    t = Tables(spark, root)
+    items, headers, payments = t.order_items, t.order_headers, t.payments
+    return spark.range(1).select(
+        items.agg(F.max("OrderItemID")).scalar().alias("max_order_item_id"),
+        headers.agg(F.max("OrderID")).scalar().alias("max_order_id"),
+        payments.agg(F.max("TransactionID")).scalar().alias("max_transaction_id"),
+        items.agg(F.min("Price")).scalar().alias("min_price"),
+        items.agg(F.max("Price")).scalar().alias("max_price"),
+        headers.agg(F.min("OrderDate")).scalar().alias("first_order_date"),
+        headers.agg(F.max("OrderDate")).scalar().alias("last_order_date"),
+        payments.agg(F.min("TransactionDate")).scalar().alias("first_payment_date"),
+        payments.agg(F.max("TransactionDate")).scalar().alias("last_payment_date"))
+
+ORDERS_WITHOUT_PAYMENT_SQL = r"""
+SELECT * FROM order_headers h WHERE NOT EXISTS (SELECT 1 FROM payments p WHERE p.OrderID = h.OrderID)
+"""
+
+CATALOG_MATCHED_LINES_SQL = r"""
+SELECT i.OrderItemID, i.OrderID, i.ProductID, i.Price, i.Quantity, p.Name
+FROM order_items i JOIN products p ON p.ProductID = i.ProductID AND i.Price IS NOT DISTINCT FROM p.Price
+"""
+
+NAME_FIRST_PRICES_SQL = r"""
+SELECT p.Name, arg_min(i.Price, i.OrderItemID) AS first_price, min(i.OrderItemID) AS first_line
+FROM order_items i JOIN products p ON p.ProductID = i.ProductID AND i.Price IS NOT DISTINCT FROM p.Price
+WHERE i.Price IS NOT NULL GROUP BY 1
+"""
