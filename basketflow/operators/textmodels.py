@@ -21,8 +21,6 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketflow.functions.text import terms
-
 VOCABULARY_SIZE = 1000
 CLUSTERS = 5
 RESTART_SEEDS = list(range(42, 52))

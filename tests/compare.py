@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime
 import decimal
 import glob
-import math
 import os
 
 import duckdb
