@@ -36,14 +36,16 @@ class VersionedTable:
         versions = self.committed()
         return versions[-1] if versions else 0
 
-    def read(self) -> DataFrame:
-        v = self.current_version()
-        if v == 0:
+    def read(self, at_most: int | None = None) -> DataFrame:
+        """The latest committed version (or the latest not above ``at_most``)."""
+        versions = [v for v in self.committed() if at_most is None or v <= at_most]
+        if not versions:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(f"{self.root}/v={v}")
+        return self.spark.read.parquet(f"{self.root}/v={versions[-1]}")
 
-    def commit(self, df: DataFrame) -> int:
-        v = self.current_version() + 1
+    def commit(self, df: DataFrame, version: int | None = None) -> int:
+        """Write ``df`` as the next version (or as ``version``) and mark it committed."""
+        v = self.current_version() + 1 if version is None else version
         df.write.mode("overwrite").parquet(f"{self.root}/v={v}")
         self.spark.createDataFrame([(v,)], "version int").write.mode("overwrite").parquet(f"{self.root}/commits/v={v}")
         return v

@@ -427,7 +427,7 @@ def name_first_prices_job(spark: SparkSession, root: str) -> DataFrame:
 def orders_without_payment_job(spark: SparkSession, root: str) -> DataFrame:
     """Orders that no payment names (anti join on OrderID)."""
     t = Tables(spark, root)
-    return t.order_headers.join(t.payments.select("OrderID"), "OrderID", "left_anti")
+    return t.order_headers.join(t.payments.select("OrderID").distinct(), "OrderID", "left_anti")
 
 
 def column_bounds_job(spark: SparkSession, root: str) -> DataFrame:
