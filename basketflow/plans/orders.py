@@ -459,3 +459,21 @@ SELECT p.Name, arg_min(i.Price, i.OrderItemID) AS first_price, min(i.OrderItemID
 FROM order_items i JOIN products p ON p.ProductID = i.ProductID AND i.Price IS NOT DISTINCT FROM p.Price
 WHERE i.Price IS NOT NULL GROUP BY 1
 """
+
+# The deterministic columns of the event-derived orders (Status is a seeded draw).
+ORDERS_FROM_EVENTS_IDS_SQL = r"""
+WITH p AS (
+  SELECT e.CustomerID, e.ProductID, e.Timestamp, c.Price,
+    CASE WHEN regexp_matches(e.Timestamp, '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$') THEN replace(e.Timestamp, 'T', ' ')
+         WHEN regexp_matches(e.Timestamp, '^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$')
+           THEN regexp_replace(e.Timestamp, '^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$', '\3-\1-\2 \4:\5:00') END AS iso
+  FROM behavior_events e JOIN products c USING (ProductID) WHERE e.ActionType = 'purchase'
+), n AS (
+  SELECT *, row_number() OVER (ORDER BY CustomerID, TRY_CAST(iso AS TIMESTAMP) NULLS LAST, ProductID,
+                                        Timestamp NULLS LAST) AS n FROM p
+)
+SELECT (SELECT max(OrderItemID) FROM order_items) + n AS OrderItemID, (SELECT max(OrderID) FROM order_headers) + n AS OrderID,
+       ProductID, Price, 1::DECIMAL(12,2) AS Quantity, CustomerID,
+       date_trunc('second', TRY_CAST(iso AS TIMESTAMP)) AS OrderDate, 1::BIGINT AS Count, Price AS TotalAmount
+FROM n
+"""

@@ -74,3 +74,12 @@ def write_complete_payments(spark: SparkSession, headers: DataFrame, payments: D
     complete = ops.backfill_transactions(headers, payments, seed)
     complete.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).count() - payments.count()
+
+# The deterministic columns of the complete payments table (method and date of new rows are seeded draws).
+BACKFILL_TRANSACTIONS_IDS_SQL = r"""
+SELECT TransactionID, OrderID, Amount FROM payments
+UNION ALL
+SELECT (SELECT coalesce(max(TransactionID), 0) FROM payments) + row_number() OVER (ORDER BY OrderID) AS TransactionID,
+       OrderID, TotalAmount AS Amount
+FROM order_headers h WHERE NOT EXISTS (SELECT 1 FROM payments p WHERE p.OrderID = h.OrderID)
+"""

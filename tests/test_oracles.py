@@ -42,3 +42,17 @@ CASES = [
 def test_job_matches_sql(spark, dataset, job, sql):
     root = data_root(dataset)
     assert_same(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_event_orders_ids_match_sql(spark, dataset):
+    root = data_root(dataset)
+    df = orders.orders_from_events_job(spark, root).drop("Status")
+    assert_same(df, root, orders.ORDERS_FROM_EVENTS_IDS_SQL)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_backfilled_payment_ids_match_sql(spark, dataset):
+    root = data_root(dataset)
+    df = payments.backfill_transactions_job(spark, root).select("TransactionID", "OrderID", "Amount")
+    assert_same(df, root, payments.BACKFILL_TRANSACTIONS_IDS_SQL)
