@@ -62,13 +62,9 @@ def literal_map(d: dict) -> Column:
     return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(d[k]) for k in keys]))
 
 
-def clean_text(c: Column | str, words: WordLists) -> Column:
-    """Lower-case, stop-word-free, lemmatized words joined by single spaces.
-
-    Every character that is not an ASCII letter or (Unicode) white space is
-    deleted, so ``didn't`` becomes ``didnt`` and ``Très`` becomes ``trs``.
-    Null stays null.
-    """
+def raw_words(c: Column | str) -> Column:
+    """The words of a text before stop words and lemmas: ASCII letters only,
+    lower case, split on (Unicode) white space, fused forms split."""
     c = F.col(c) if isinstance(c, str) else c
     text = F.lower(F.regexp_replace(c, r"(?U)[^a-zA-Z\s]", ""))
     tokens = F.filter(F.split(text, r"(?U)\s+"), lambda w: w != F.lit(""))
@@ -80,7 +76,18 @@ def clean_text(c: Column | str, words: WordLists) -> Column:
             e = F.when(w == F.lit(fused), split_form) if e is None else e.when(w == F.lit(fused), split_form)
         return e.otherwise(F.array(w))
 
-    tokens = F.flatten(F.transform(tokens, expand))
+    return F.flatten(F.transform(tokens, expand))
+
+
+def clean_text(c: Column | str, words: WordLists) -> Column:
+    """Lower-case, stop-word-free, lemmatized words joined by single spaces.
+
+    Every character that is not an ASCII letter or (Unicode) white space is
+    deleted, so ``didn't`` becomes ``didnt`` and ``Très`` becomes ``trs``.
+    Null stays null.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    tokens = raw_words(c)
     if words.stops:
         tokens = F.filter(tokens, lambda w: ~w.isin(words.stops))
     if words.lemmas:
@@ -145,3 +152,35 @@ def with_sentiment(df: DataFrame, text_col: str, lexicon: Lexicon, prefix: str =
     return (scored.withColumn(f"{prefix}neg", share(m_)).withColumn(f"{prefix}neu", share(z_))
             .withColumn(f"{prefix}pos", share(p_)).withColumn(f"{prefix}compound", compound)
             .drop(toks, base, vals, "_sent_sum", "_sent_pos", "_sent_neg", "_sent_zero"))
+
+
+# Word lists up to this many rows are inlined into the plan; larger ones are joined.
+INLINE_WORD_FORMS = 20_000
+
+
+def with_clean_text(df: DataFrame, text_col: str, out_col: str, word_forms: DataFrame, id_col: str,
+                    inline_limit: int = INLINE_WORD_FORMS) -> DataFrame:
+    """Add ``out_col`` = cleaned ``text_col`` using the ``word_forms`` table.
+
+    A word table of at most ``inline_limit`` rows is collected once and
+    applied in place (no shuffle).  A larger one is never collected: the
+    words are exploded with their positions, stop words removed by an anti
+    join, lemmas attached by a join (the planner broadcasts the table only
+    when its measured size allows), and each document's words are put back
+    in order by a group-by on ``id_col`` (one document per group; ``id_col``
+    must identify rows).
+    """
+    if word_forms.limit(inline_limit + 1).count() <= inline_limit:
+        return df.withColumn(out_col, clean_text(text_col, WordLists.from_table(word_forms)))
+    words = df.select(id_col, F.posexplode(raw_words(text_col)).alias("_pos", "_word"))
+    stops = word_forms.where(F.col("stop")).select(F.col("form").alias("_word")).distinct()
+    lemmas = (word_forms.where(F.col("lemma").isNotNull())
+              .groupBy(F.col("form").alias("_word")).agg(F.min("lemma").alias("_lemma")))
+    kept = words.join(stops, "_word", "left_anti").join(lemmas, "_word", "left")
+    regrouped = kept.groupBy(id_col).agg(F.array_sort(F.collect_list(
+        F.struct("_pos", F.coalesce("_lemma", "_word").alias("_w")))).alias("_words"))
+    joined = df.join(regrouped, id_col, "left")
+    text = F.col(text_col)
+    cleaned = F.when(text.isNotNull(), F.coalesce(
+        F.array_join(F.transform("_words", lambda s: s["_w"]), " "), F.lit("")))
+    return joined.withColumn(out_col, cleaned).drop("_words")

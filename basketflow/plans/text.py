@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.functions.text import Lexicon, WordLists, clean_text, terms, with_sentiment
+from basketflow.functions.text import Lexicon, WordLists, clean_text, terms, with_clean_text, with_sentiment
 from basketflow.operators import textmodels as tm
 from basketflow.operators.lookup import spread
 from basketflow.session import work_path
@@ -17,8 +17,11 @@ SCORING_CUTOFF = "2024-10-01 00:00:00"
 
 
 def cleaned_reviews(t: Tables, words: WordLists | None = None) -> DataFrame:
-    words = words or WordLists.from_table(t.word_forms)
-    return spread(t.product_reviews).withColumn("CleanedReviews", clean_text("Reviews", words))
+    """product_reviews with CleanedReviews (the word table is inlined when small, else joined)."""
+    reviews = spread(t.product_reviews)
+    if words is not None:
+        return reviews.withColumn("CleanedReviews", clean_text("Reviews", words))
+    return with_clean_text(reviews, "Reviews", "CleanedReviews", t.word_forms, "ReviewID")
 
 
 def review_documents(reviews: DataFrame) -> DataFrame:

@@ -186,3 +186,13 @@ def test_scoring_uses_saved_model(spark, small_root, tmp_path):
     for r in scored:
         if r.Cluster is not None:
             assert 0 <= r.Cluster < len(model.centres)
+
+
+def test_joined_word_table_gives_same_text(spark, root):
+    from basketflow.functions.text import with_clean_text
+    t = Tables(spark, root)
+    inline = with_clean_text(t.product_reviews, "Reviews", "c", t.word_forms, "ReviewID")
+    joined = with_clean_text(t.product_reviews, "Reviews", "c", t.word_forms, "ReviewID", inline_limit=10)
+    a = {r.ReviewID: r.c for r in inline.select("ReviewID", "c").collect()}
+    b = {r.ReviewID: r.c for r in joined.select("ReviewID", "c").collect()}
+    assert a == b
