@@ -78,6 +78,27 @@ def impute_price_range(lines: DataFrame, seed: int, key: str = "OrderItemID") ->
             .withColumn("Price", F.coalesce(F.col("Price"), drawn)))
 
 
+def repair_prices(matched: DataFrame, seed: int, key: str = "OrderItemID") -> DataFrame:
+    """Name-based price repair followed by the range draw for what is still missing.
+
+    Same result as :func:`canonical_price` then :func:`impute_price_range`,
+    with one pass fewer: after the name repair every known price is the first
+    price of some Name, so the draw bounds are the least and greatest value of
+    the small per-Name table instead of another pass over the lines.  Adds
+    ``imputed``.
+    """
+    first = (matched.where(F.col("Price").isNotNull())
+             .groupBy("Name").agg(F.min_by("Price", "OrderItemID").alias("_first_price")))
+    lo = first.agg(F.min("_first_price")).scalar()
+    hi = first.agg(F.max("_first_price")).scalar()
+    u = uniform(seed, "impute_price_range", key)
+    drawn = F.bround(lo.cast("double") + u * (hi - lo).cast("double"), 2).cast(MONEY)
+    named = (matched.join(first, "Name", "left")
+             .withColumn("Price", F.coalesce(F.col("_first_price"), F.col("Price"))).drop("_first_price"))
+    return (named.withColumn("imputed", F.col("Price").isNull() & lo.isNotNull())
+            .withColumn("Price", F.coalesce(F.col("Price"), drawn)))
+
+
 def round_money(lines: DataFrame) -> DataFrame:
     """Round Price and Quantity half-even to 2 places as exact decimals."""
     return (lines.withColumn("Price", F.bround("Price", 2).cast(MONEY))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketflow.functions.standardize import location_key, order_status
 from basketflow.operators import events as event_ops
 from basketflow.operators import orders as ops
+from basketflow.session import shared_root
 from basketflow.sources.tables import Tables
 
 DEFAULT_SEED = 42
@@ -24,8 +25,11 @@ def orders_master(items: DataFrame, headers: DataFrame, products: DataFrame, eve
     new_lines = event_ops.orders_from_events(events, products, items, headers, seed)
     all_lines = lines.select(*event_ops.ORDER_LINE_COLUMNS).unionByName(new_lines)
     matched = ops.match_catalog(all_lines, products)
-    repaired = ops.impute_price_range(ops.canonical_price(matched), seed).drop("imputed")
-    return ops.totals_on_lines(ops.round_money(repaired)).select(*ORDERS_MASTER_COLUMNS)
+    repaired = ops.round_money(ops.repair_prices(matched, seed).drop("imputed"))
+    # The repaired lines feed both the per-order totals and the join back;
+    # materializing them once keeps the assembly from running twice.
+    shared_root(items.sparkSession)
+    return ops.totals_on_lines(repaired.checkpoint(eager=True)).select(*ORDERS_MASTER_COLUMNS)
 
 
 def orders_master_job(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -50,8 +54,7 @@ def canonical_price_job(spark: SparkSession, root: str) -> DataFrame:
 def impute_price_range_job(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Prices still missing after name repair drawn between the least and greatest known price."""
     t = Tables(spark, root)
-    repaired = ops.canonical_price(ops.match_catalog(t.order_items, t.products))
-    return ops.impute_price_range(repaired, seed).select("OrderItemID", "Price", "imputed")
+    return ops.repair_prices(ops.match_catalog(t.order_items, t.products), seed).select("OrderItemID", "Price", "imputed")
 
 
 def impute_price_residual_job(spark: SparkSession, root: str) -> DataFrame:
