@@ -196,3 +196,24 @@ def test_joined_word_table_gives_same_text(spark, root):
     a = {r.ReviewID: r.c for r in inline.select("ReviewID", "c").collect()}
     b = {r.ReviewID: r.c for r in joined.select("ReviewID", "c").collect()}
     assert a == b
+
+
+def test_kmeans_recovers_planted_groups(spark):
+    # Five made-up vocabularies; every document draws its words from one of them.
+    groups = [["apple", "banana", "cherry"], ["drill", "hammer", "wrench"], ["violin", "cello", "flute"],
+              ["tiger", "zebra", "panda"], ["comet", "nebula", "quasar"]]
+    rows = []
+    for g, words in enumerate(groups):
+        for i in range(40):
+            rows.append((g * 1000 + i, g, " ".join(" ".join([w] * (1 + (i + k) % 3)) for k, w in enumerate(words))))
+    docs = spark.createDataFrame(rows, "id long, g int, text string").withColumn("_terms", terms("text"))
+    model = tm.TfidfModel.fit(docs, "_terms")
+    assigned, centres = tm.fit_kmeans(model.vectors(docs, "_terms"), "id")
+    pairs = {(r.g, r.Cluster) for r in assigned.join(docs.select("id", "g"), "id").collect()}
+    assert len(pairs) == 5 and len({c for _, c in pairs}) == 5 and len(centres) == 5
+
+
+def test_tfidf_rows_have_unit_length(spark, root):
+    long = jobs.tfidf_features_job(spark, root)
+    norms = long.groupBy("ReviewID").agg(F.sum(F.col("weight") * F.col("weight")).alias("n2"))
+    assert norms.where(F.abs(F.col("n2") - 1) > 1e-9).count() == 0
