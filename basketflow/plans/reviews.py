@@ -40,3 +40,11 @@ def rewrite_master_reviews(spark: SparkSession, master_path: str, templates: Dat
         raise ValueError("write the reviewed master to a new path")
     master = spark.read.parquet(master_path)
     ops.backfill_reviews(master, templates, seed).orderBy("OrderItemID").write.mode("overwrite").parquet(out_path)
+
+
+def orders_reviewed_job(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Orders_Master with Reviews and Ratings reset and refilled on delivered lines."""
+    from basketflow.plans.orders import orders_master
+    t = Tables(spark, root)
+    master = orders_master(t.order_items, t.order_headers, t.products, t.behavior_events, seed)
+    return ops.backfill_reviews(master, t.review_templates, seed)
