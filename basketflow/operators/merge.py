@@ -46,6 +46,7 @@ class VersionedTable:
     def commit(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as the next version (or as ``version``) and mark it committed."""
         v = self.current_version() + 1 if version is None else version
+        # An uncommitted folder of this version is a failed earlier attempt of this writer.
         df.write.mode("overwrite").parquet(f"{self.root}/v={v}")
         self.spark.createDataFrame([(v,)], "version int").write.mode("overwrite").parquet(f"{self.root}/commits/v={v}")
         return v

@@ -92,7 +92,7 @@ class ClusterModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as one small JSON document (vocabulary, IDF and centres)."""
         payload = json.dumps({"tfidf": json.loads(self.tfidf.to_json()), "centres": self.centres})
-        spark.createDataFrame([(payload,)], "model string").coalesce(1).write.mode("overwrite").text(path)
+        spark.createDataFrame([(payload,)], "model string").coalesce(1).write.mode("errorifexists").text(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ClusterModel":

@@ -360,12 +360,13 @@ REFERENTIAL_INTEGRITY_SQL = "\nUNION ALL\n".join(
     for name, src, col, dst, key in REFERENCES)
 
 
-def publish_orders_master(spark: SparkSession, root: str, out_root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def publish_orders_master(spark: SparkSession, root: str, out_root: str, seed: int = DEFAULT_SEED,
+                          mode: str = "errorifexists") -> DataFrame:
     """Write Orders_Master sorted by OrderItemID with its sources, the two order
     audits and the lines the catalog match dropped, all under ``out_root``.
     Returns (table, rows) of everything written."""
     from basketflow.plans.exports import dataset_publish
-    written = dataset_publish(spark, root, "orders_master", out_root, seed)
+    written = dataset_publish(spark, root, "orders_master", out_root, seed, mode)
     t = Tables(spark, root)
     base = out_root.rstrip("/")
     side = {
@@ -375,21 +376,23 @@ def publish_orders_master(spark: SparkSession, root: str, out_root: str, seed: i
     }
     counts = []
     for name, df in side.items():
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
+        df.write.mode(mode).parquet(f"{base}/{name}")
         counts.append((name, spark.read.parquet(f"{base}/{name}").count()))
     return written.unionByName(spark.createDataFrame(counts, "table string, rows bigint"))
 
 
-def write_validated_lines(spark: SparkSession, root: str, clean_path: str, quarantine_path: str) -> None:
+def write_validated_lines(spark: SparkSession, root: str, clean_path: str, quarantine_path: str,
+                          mode: str = "errorifexists") -> None:
     """Lines passing every rule go to ``clean_path``; failing lines with their rules to ``quarantine_path``."""
     t = Tables(spark, root)
     failures = ops.validate_lines(t.order_items, t.order_headers, t.products)
-    failures.write.mode("overwrite").parquet(quarantine_path)
+    failures.write.mode(mode).parquet(quarantine_path)
     failed = spark.read.parquet(quarantine_path).select("OrderItemID").distinct()
-    t.order_items.join(failed, "OrderItemID", "left_anti").write.mode("overwrite").parquet(clean_path)
+    t.order_items.join(failed, "OrderItemID", "left_anti").write.mode(mode).parquet(clean_path)
 
 
-def append_event_orders(spark: SparkSession, root: str, out_root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def append_event_orders(spark: SparkSession, root: str, out_root: str, seed: int = DEFAULT_SEED,
+                        mode: str = "errorifexists") -> DataFrame:
     """Write order_items and order_headers with the event-derived lines and orders appended.
 
     The extended tables go under ``out_root`` (never over the inputs); the
@@ -398,10 +401,10 @@ def append_event_orders(spark: SparkSession, root: str, out_root: str, seed: int
     t = Tables(spark, root)
     new = event_ops.orders_from_events(t.behavior_events, t.products, t.order_items, t.order_headers, seed)
     base = out_root.rstrip("/")
-    new.write.mode("overwrite").parquet(f"{base}/_new_event_orders")
+    new.write.mode(mode).parquet(f"{base}/_new_event_orders")
     new = spark.read.parquet(f"{base}/_new_event_orders")
-    t.order_items.unionByName(new.select(*t.order_items.columns)).write.mode("overwrite").parquet(f"{base}/order_items")
-    t.order_headers.unionByName(new.select(*t.order_headers.columns)).write.mode("overwrite").parquet(
+    t.order_items.unionByName(new.select(*t.order_items.columns)).write.mode(mode).parquet(f"{base}/order_items")
+    t.order_headers.unionByName(new.select(*t.order_headers.columns)).write.mode(mode).parquet(
         f"{base}/order_headers")
     return new
 

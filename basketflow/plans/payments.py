@@ -59,20 +59,20 @@ FROM j
 """
 
 
-def write_deduplicated_payments(spark: SparkSession, root: str, path: str) -> None:
+def write_deduplicated_payments(spark: SparkSession, root: str, path: str, mode: str = "errorifexists") -> None:
     """Write one row per payment id with its copy count."""
-    ops.dedupe_payments(Tables(spark, root).payments).write.mode("overwrite").parquet(path)
+    ops.dedupe_payments(Tables(spark, root).payments).write.mode(mode).parquet(path)
 
 
 def write_complete_payments(spark: SparkSession, headers: DataFrame, payments: DataFrame, path: str,
-                            seed: int = DEFAULT_SEED) -> int:
+                            seed: int = DEFAULT_SEED, mode: str = "errorifexists") -> int:
     """Write payments plus backfilled ones to ``path``; returns the number of rows added.
 
     Running it again on the written table adds nothing, because every order
     then has a payment.
     """
     complete = ops.backfill_transactions(headers, payments, seed)
-    complete.write.mode("overwrite").parquet(path)
+    complete.write.mode(mode).parquet(path)
     return spark.read.parquet(path).count() - payments.count()
 
 # The deterministic columns of the complete payments table (method and date of new rows are seeded draws).

@@ -30,7 +30,7 @@ def ensure_reviews_job(spark: SparkSession, root: str, seed: int = DEFAULT_SEED)
 
 
 def rewrite_master_reviews(spark: SparkSession, master_path: str, templates: DataFrame, out_path: str,
-                           seed: int = DEFAULT_SEED) -> None:
+                           seed: int = DEFAULT_SEED, mode: str = "errorifexists") -> None:
     """Rewrite a stored Orders_Master with Reviews and Ratings reset and refilled.
 
     ``out_path`` must differ from ``master_path``: the plan reads the master
@@ -39,7 +39,7 @@ def rewrite_master_reviews(spark: SparkSession, master_path: str, templates: Dat
     if out_path.rstrip("/") == master_path.rstrip("/"):
         raise ValueError("write the reviewed master to a new path")
     master = spark.read.parquet(master_path)
-    ops.backfill_reviews(master, templates, seed).orderBy("OrderItemID").write.mode("overwrite").parquet(out_path)
+    ops.backfill_reviews(master, templates, seed).orderBy("OrderItemID").write.mode(mode).parquet(out_path)
 
 
 def orders_reviewed_job(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -110,8 +110,8 @@ def fit_topic_model(spark: SparkSession, root: str, model_path: str):
     """Fit the five-topic LDA model on the review TF-IDF matrix and save it with its vocabulary."""
     vectors, tfidf = review_vectors(Tables(spark, root))
     lda = tm.fit_lda(vectors)
-    lda.write().overwrite().save(f"{model_path}/lda")
-    spark.createDataFrame([(tfidf.to_json(),)], "model string").coalesce(1).write.mode("overwrite").text(
+    lda.write().save(f"{model_path}/lda")
+    spark.createDataFrame([(tfidf.to_json(),)], "model string").coalesce(1).write.mode("errorifexists").text(
         f"{model_path}/tfidf")
     return lda, tfidf, vectors
 

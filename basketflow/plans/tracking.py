@@ -78,6 +78,7 @@ WHERE order_status IS NULL OR tracking_status IS NULL OR order_status <> trackin
 """
 
 
-def write_reconciled_tracking(spark: SparkSession, root: str, path: str) -> None:
-    """Overwrite ``path`` with the reconciled tracking table."""
-    reconcile_tracking_job(spark, root).write.mode("overwrite").parquet(path)
+def write_reconciled_tracking(spark: SparkSession, root: str, path: str, mode: str = "errorifexists") -> None:
+    """Write the reconciled tracking table to ``path``; ``mode="overwrite"`` replaces
+    the previous tracking output there."""
+    reconcile_tracking_job(spark, root).write.mode(mode).parquet(path)

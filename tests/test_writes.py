@@ -75,7 +75,9 @@ def test_rewrite_master_reviews(spark, small_root, tmp_path):
 def test_tracking_output_overwrites(spark, small_root, tmp_path):
     path = str(tmp_path / "tracking")
     tracking.write_reconciled_tracking(spark, small_root, path)
-    tracking.write_reconciled_tracking(spark, small_root, path)
+    with pytest.raises(Exception):
+        tracking.write_reconciled_tracking(spark, small_root, path)
+    tracking.write_reconciled_tracking(spark, small_root, path, mode="overwrite")
     out = spark.read.parquet(path)
     ids = sorted(r.TrackingID for r in out.collect())
     assert ids == list(range(1, len(ids) + 1))
