@@ -131,3 +131,45 @@ SELECT s.City || ', ' || s.State || ', ' || s.Country AS Location, count(*) AS e
        count(DISTINCT e.CustomerID) AS approx_shoppers
 FROM behavior_events e JOIN shoppers s USING (CustomerID) GROUP BY 1
 """
+
+
+def _case_sql(column: str, mapping: dict) -> str:
+    """A DuckDB CASE expression of an exact code -> label mapping."""
+    quoted = " ".join("WHEN '{}' THEN '{}'".format(k, str(v).replace("'", "''")) for k, v in mapping.items())
+    return f"CASE {column} {quoted} END"
+
+
+# DuckDB statement of the education and occupation labels.
+RECODE_EDUCATION_OCCUPATION_SQL = f"""
+SELECT CustomerID, {_case_sql("Education", EDUCATION_LABELS)} AS Education,
+       {_case_sql("Occupation", OCCUPATION_LABELS)} AS Occupation
+FROM shoppers
+"""
+
+# DuckDB statement of the industry labels.
+RECODE_INDUSTRY_SQL = f"""
+SELECT CustomerID, {_case_sql("Industry", INDUSTRY_LABELS)} AS Industry FROM shoppers
+"""
+
+# DuckDB statement of Customer_Behavior: the shopper rules above joined to every event.
+CUSTOMER_BEHAVIOR_SQL = f"""
+WITH phone AS ({STANDARDIZE_PHONE_SQL}),
+age AS ({AGE_BAND_SQL}),
+ev AS (
+  SELECT CustomerID, ProductID, ActionType, ReceivedAt,
+    TRY_CAST(CASE WHEN regexp_matches(Timestamp, '^\\d{{4}}-\\d{{2}}-\\d{{2}}[ T]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?$')
+                  THEN replace(Timestamp, 'T', ' ')
+                  WHEN regexp_matches(Timestamp, '^\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{2}}:\\d{{2}}$')
+                  THEN regexp_replace(Timestamp, '^(\\d{{2}})/(\\d{{2}})/(\\d{{4}}) (\\d{{2}}):(\\d{{2}})$', '\\3-\\1-\\2 \\4:\\5:00')
+             END AS TIMESTAMP) AS Timestamp
+  FROM behavior_events
+)
+SELECT s.CustomerID, phone.Phone, age.Age,
+       CASE s.Gender WHEN 'female' THEN 'F' WHEN 'male' THEN 'M' END AS Gender,
+       {_case_sql("s.Education", EDUCATION_LABELS)} AS Education,
+       CASE s.EmploymentStatus WHEN 'employed' THEN 1 WHEN 'unemployed' THEN 0 END AS EmploymentStatus,
+       {_case_sql("s.Industry", INDUSTRY_LABELS)} AS Industry,
+       {_case_sql("s.Occupation", OCCUPATION_LABELS)} AS Occupation,
+       s.City, s.State, s.Country, ev.ProductID, ev.ActionType, ev.Timestamp, ev.ReceivedAt
+FROM shoppers s JOIN phone USING (CustomerID) JOIN age USING (CustomerID) JOIN ev USING (CustomerID)
+"""

@@ -9,6 +9,9 @@ from tests.conftest import data_root
 CASES = [
     (shoppers.standardize_phone_job, shoppers.STANDARDIZE_PHONE_SQL),
     (shoppers.age_band_job, shoppers.AGE_BAND_SQL),
+    (shoppers.recode_education_occupation_job, shoppers.RECODE_EDUCATION_OCCUPATION_SQL),
+    (shoppers.recode_industry_job, shoppers.RECODE_INDUSTRY_SQL),
+    (shoppers.customer_behavior_job, shoppers.CUSTOMER_BEHAVIOR_SQL),
     (shoppers.geocode_locations_job, shoppers.GEOCODE_LOCATIONS_SQL),
     (shoppers.revenue_by_demographic_job, shoppers.REVENUE_BY_DEMOGRAPHIC_SQL),
     (shoppers.approx_distinct_shoppers_by_location_job, shoppers.APPROX_DISTINCT_SHOPPERS_BY_LOCATION_SQL),
