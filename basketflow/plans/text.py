@@ -200,8 +200,3 @@ def segment_profiles_job(spark: SparkSession, root: str) -> DataFrame:
             .select("Cluster", "reviews", "lines", "mean_rating", "mean_compound",
                     F.coalesce(F.col("top_terms"), F.array().cast("array<string>")).alias("top_terms")))
 
-
-CLEAN_REVIEWS_EXAMPLES = {
-    "Well-made, didn’t break!": "wellmade didnt break",
-    "The 123": "",
-}
