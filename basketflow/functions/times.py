@@ -45,8 +45,31 @@ def hour_start(c: Column | str) -> Column:
                   F.concat(F.substring(iso, 1, 13), F.lit(":00:00")).try_cast("timestamp_ntz"))
 
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def wall_clock_micros(c: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock ``timestamp_ntz``.
+
+    Built from the timestamp's own fields read as UTC, so the result does
+    not depend on the session time zone (``timestamp_diff`` on wall-clock
+    values goes through the session zone and shifts times in DST gaps).
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.unix_micros(F.make_timestamp_ltz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+                                              F.date_part(F.lit("SECOND"), c), F.lit("UTC")))
+
+
+def wall_clock_from_micros(m: Column) -> Column:
+    """Inverse of :func:`wall_clock_micros`, also free of the session time zone."""
+    days = F.floor(m / F.lit(_MICROS_PER_DAY))
+    rest = m - days * F.lit(_MICROS_PER_DAY)
+    date = F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
+    return F.make_timestamp_ntz(
+        F.year(date), F.month(date), F.dayofmonth(date),
+        F.floor(rest / F.lit(3_600_000_000)).cast("int"),
+        F.floor((rest % F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int"),
+        ((rest % F.lit(60_000_000)) / F.lit(1_000_000)).cast("decimal(8,6)"))
 
 
 def wall_clock_instant(c: Column | str) -> Column:
@@ -55,11 +78,10 @@ def wall_clock_instant(c: Column | str) -> Column:
     Event-time watermarks need zoned timestamps; reading the wall clock as
     UTC keeps hour boundaries on wall-clock hours whatever the session zone.
     """
-    c = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), c))
+    return F.timestamp_micros(wall_clock_micros(c))
 
 
 def instant_wall_clock(c: Column | str) -> Column:
     """Inverse of :func:`wall_clock_instant`."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch())
+    return wall_clock_from_micros(F.unix_micros(c))

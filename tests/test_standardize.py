@@ -76,3 +76,21 @@ def test_location_key_nulls_and_spaces(spark):
     df = spark.createDataFrame([("A city ", "B", "USA"), (None, "B", "USA"), ("a", "b", None)],
                                "City string, State string, Country string")
     assert [r[0] for r in df.select(location_key()).collect()] == ["A city , B, USA", None, None]
+
+
+def test_wall_clock_arithmetic_ignores_session_zone(spark):
+    import datetime as dt
+    from basketflow.functions.times import instant_wall_clock, wall_clock_from_micros, wall_clock_instant, wall_clock_micros
+    values = [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 11, 3, 1, 30, 0, 250000), dt.datetime(1969, 12, 31, 23, 59)]
+    df = spark.createDataFrame([(v,) for v in values], "t timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/St_Johns", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            rows = df.select(wall_clock_micros("t").alias("m"), wall_clock_from_micros(wall_clock_micros("t")).alias("b"),
+                             instant_wall_clock(wall_clock_instant("t")).alias("i")).collect()
+            epoch = dt.datetime(1970, 1, 1)
+            assert [r.m for r in rows] == [(v - epoch) // dt.timedelta(microseconds=1) for v in values]
+            assert [r.b for r in rows] == values and [r.i for r in rows] == values
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
