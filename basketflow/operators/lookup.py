@@ -24,6 +24,21 @@ def small_rows(df: DataFrame, max_rows: int = MAX_INLINE_ROWS, what: str = "tabl
     return rows
 
 
+def partition_count(df: DataFrame) -> int | None:
+    """Number of partitions of ``df``'s plan, or None where the session cannot tell."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return None
+
+
+def default_parallelism(df: DataFrame) -> int | None:
+    try:
+        return df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return None
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the session's parallelism when it has fewer partitions.
 
@@ -31,5 +46,7 @@ def spread(df: DataFrame) -> DataFrame:
     a few large files.  Inputs that already have enough partitions pass
     through untouched, so no shuffle is added at scale.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(parallelism) if df.rdd.getNumPartitions() < parallelism else df
+    parallelism, partitions = default_parallelism(df), partition_count(df)
+    if parallelism is None or partitions is None or partitions >= parallelism:
+        return df
+    return df.repartition(parallelism)

@@ -21,6 +21,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketflow.operators.lookup import spread
+
 VOCABULARY_SIZE = 1000
 CLUSTERS = 5
 RESTART_SEEDS = list(range(42, 52))
@@ -120,11 +122,7 @@ def fit_kmeans(vectors: DataFrame, id_col: str, k: int = CLUSTERS, seeds=RESTART
     Clusters are renumbered from 0 by size descending, ties by the lowest
     member id.  Returns (assignments with ``Cluster``, centres in that order).
     """
-    data = vectors.select(id_col, features)
-    parallelism = data.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < parallelism:
-        data = data.repartition(parallelism)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread(vectors.select(id_col, features)).persist(StorageLevel.MEMORY_AND_DISK)
 
     def run(seed: int):
         model = KMeans(k=k, seed=seed, maxIter=max_rounds, tol=0.0, featuresCol=features,
