@@ -94,3 +94,18 @@ def test_wall_clock_arithmetic_ignores_session_zone(spark):
             assert [r.b for r in rows] == values and [r.i for r in rows] == values
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_geocode_lookup(spark):
+    from basketflow.operators.shoppers import geocode_locations
+    from tests.frames import table
+    shoppers = table(spark, "shoppers", [
+        dict(CustomerID=1, City="A city", State="S", Country="USA"), dict(CustomerID=2, City="A city", State="S", Country="USA"),
+        dict(CustomerID=3, City="B city", State="S", Country="USA"), dict(CustomerID=4, City="c city ", State="S", Country="USA"),
+        dict(CustomerID=5, City=None, State="S", Country="USA")])
+    places = table(spark, "places", [dict(Location="A city, S, USA", latitude=0.0, longitude=3.0),
+                                     dict(Location="B city, S, USA", latitude=None, longitude=3.0),
+                                     dict(Location="c city, S, USA", latitude=1.0, longitude=1.0)])
+    got = {r.Location: (r.latitude, r.longitude, r.shoppers, r.found) for r in geocode_locations(shoppers, places).collect()}
+    assert got == {"A city, S, USA": (0.0, 3.0, 2, True), "B city, S, USA": (None, 3.0, 1, False),
+                   "c city , S, USA": (None, None, 1, False)}
