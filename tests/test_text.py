@@ -217,3 +217,10 @@ def test_tfidf_rows_have_unit_length(spark, root):
     long = jobs.tfidf_features_job(spark, root)
     norms = long.groupBy("ReviewID").agg(F.sum(F.col("weight") * F.col("weight")).alias("n2"))
     assert norms.where(F.abs(F.col("n2") - 1) > 1e-9).count() == 0
+
+
+def test_topic_term_distributions_sum_to_one(spark, small_root, tmp_path):
+    lda, tfidf, _ = jobs.fit_topic_model(spark, small_root, str(tmp_path / "topics"))
+    full = tm.topic_terms(lda, tfidf.vocabulary, n=len(tfidf.vocabulary))
+    sums = full.groupBy("topic").agg(F.sum("weight").alias("s")).collect()
+    assert len(sums) == 5 and all(abs(r.s - 1) < 1e-9 for r in sums)
