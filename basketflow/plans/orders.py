@@ -200,11 +200,22 @@ def referential_integrity(tables: Tables) -> DataFrame:
     """Rows, null references and orphans for every foreign reference.
 
     Referring rows are first counted per distinct reference value, so a hot
-    value (the very active customer) is one row before the join.
+    value (the very active customer) is one row before the join.  A table
+    with several references is read once: one grouping-sets aggregation
+    counts the values of each of its reference columns.
     """
+    per_source: dict[str, list[str]] = {}
+    for _, src, col, _, _ in REFERENCES:
+        per_source.setdefault(src, []).append(col)
+    counted = {}
+    for src, cols in per_source.items():
+        grouped = (tables[src].groupingSets([[c] for c in cols], *cols)
+                   .agg(F.count(F.lit(1)).alias("_n"), *[F.grouping(c).alias(f"_g_{c}") for c in cols]))
+        counted[src] = grouped
     parts = []
     for name, src, col, dst, key in REFERENCES:
-        per_value = tables[src].groupBy(F.col(col).alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
+        grouped = counted[src]
+        per_value = grouped.where(F.col(f"_g_{col}") == 0).select(F.col(col).alias("_ref"), "_n")
         keys = tables[dst].select(F.col(key).alias("_ref")).distinct().withColumn("_hit", F.lit(True))
         j = per_value.join(keys, "_ref", "left")
         parts.append(j.agg(
