@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.functions.text import Lexicon, WordLists, clean_text, terms, with_clean_text, with_sentiment
 from basketflow.operators import textmodels as tm
 from basketflow.operators.lookup import spread
-from basketflow.session import work_path
+from basketflow.session import shared_root, work_path
 from basketflow.sources.tables import Tables
 
 # Reviews submitted before this instant train the scoring model; later ones are scored.
@@ -42,7 +41,10 @@ def top_terms_job(spark: SparkSession, root: str) -> DataFrame:
 
 def review_vectors(t: Tables):
     """Persisted review documents with TF-IDF vectors, and the fitted TF-IDF model."""
-    docs = review_documents(cleaned_reviews(t)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Cleaned once and checkpointed: the vocabulary, the document frequencies
+    # and the vectors all read it, and callers may keep the result.
+    shared_root(t.spark)
+    docs = review_documents(cleaned_reviews(t)).checkpoint(eager=True)
     model = tm.TfidfModel.fit(docs, "_terms")
     return model.vectors(docs, "_terms"), model
 
@@ -168,7 +170,8 @@ def fit_review_cluster_model(spark: SparkSession, root: str, model_path: str,
     """Fit the review-cluster model on reviews submitted before ``cutoff`` and save it."""
     t = Tables(spark, root)
     docs = review_documents(cleaned_reviews(t).where(F.col("SubmittedAt") < F.lit(cutoff).cast("timestamp_ntz")))
-    docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
+    shared_root(spark)
+    docs = docs.checkpoint(eager=True)
     tfidf = tm.TfidfModel.fit(docs, "_terms")
     _, centres = tm.fit_kmeans(tfidf.vectors(docs, "_terms"), "ReviewID")
     model = tm.ClusterModel(tfidf, centres)
