@@ -93,3 +93,12 @@ def test_versioned_merge_is_idempotent(spark, tmp_path):
     table.merge(changes, ["k"])
     assert sorted(table.read().collect()) == once == sorted(merge_by_key(base, changes, ["k"]).collect())
     assert [r.k for r in once] == [2, 3, 4, 6, 9]
+
+
+def test_write_orders_segmented(spark, small_root, tmp_path):
+    from basketflow.plans.segmentation import write_orders_segmented
+    n = write_orders_segmented(spark, small_root, str(tmp_path / "seg"))
+    seg = spark.read.parquet(str(tmp_path / "seg"))
+    assert n == orders.orders_master_job(spark, small_root).count() == seg.count()
+    assert seg.where(F.col("Reviews").isNull() != F.col("Cluster").isNull()).count() == 0
+    assert {"CleanedReviews", "neg", "neu", "pos", "compound", "Cluster"} <= set(seg.columns)
