@@ -102,3 +102,10 @@ def test_write_orders_segmented(spark, small_root, tmp_path):
     assert n == orders.orders_master_job(spark, small_root).count() == seg.count()
     assert seg.where(F.col("Reviews").isNull() != F.col("Cluster").isNull()).count() == 0
     assert {"CleanedReviews", "neg", "neu", "pos", "compound", "Cluster"} <= set(seg.columns)
+
+
+def test_command_line_runs_a_job(spark, small_root, tmp_path):
+    from basketflow.__main__ import available_jobs, main
+    assert "orders_master" in available_jobs() and "full_refresh" in available_jobs()
+    main(["run", "order_totals", small_root, str(tmp_path / "totals")])
+    assert spark.read.parquet(str(tmp_path / "totals")).count() == orders.order_totals_job(spark, small_root).count()
