@@ -70,12 +70,13 @@ def impute_price_range(lines: DataFrame, seed: int, key: str = "OrderItemID") ->
 
     Adds ``imputed``.  The bounds are scalar subqueries evaluated once.
     """
-    lo = lines.agg(F.min("Price")).scalar()
-    hi = lines.agg(F.max("Price")).scalar()
+    bounds = lines.agg(F.struct(F.min("Price").alias("lo"), F.max("Price").alias("hi"))).scalar()
     u = uniform(seed, "impute_price_range", key)
+    lo, hi = F.col("_bounds.lo"), F.col("_bounds.hi")
     drawn = F.bround(lo.cast("double") + u * (hi - lo).cast("double"), 2).cast(MONEY)
-    return (lines.withColumn("imputed", F.col("Price").isNull() & lo.isNotNull())
-            .withColumn("Price", F.coalesce(F.col("Price"), drawn)))
+    return (lines.withColumn("_bounds", bounds)
+            .withColumn("imputed", F.col("Price").isNull() & lo.isNotNull())
+            .withColumn("Price", F.coalesce(F.col("Price"), drawn)).drop("_bounds"))
 
 
 def repair_prices(matched: DataFrame, seed: int, key: str = "OrderItemID") -> DataFrame:
@@ -89,14 +90,16 @@ def repair_prices(matched: DataFrame, seed: int, key: str = "OrderItemID") -> Da
     """
     first = (matched.where(F.col("Price").isNotNull())
              .groupBy("Name").agg(F.min_by("Price", "OrderItemID").alias("_first_price")))
-    lo = first.agg(F.min("_first_price")).scalar()
-    hi = first.agg(F.max("_first_price")).scalar()
+    # Both bounds in one scalar subquery, held in a column so it runs once.
+    bounds = first.agg(F.struct(F.min("_first_price").alias("lo"), F.max("_first_price").alias("hi"))).scalar()
     u = uniform(seed, "impute_price_range", key)
+    lo, hi = F.col("_bounds.lo"), F.col("_bounds.hi")
     drawn = F.bround(lo.cast("double") + u * (hi - lo).cast("double"), 2).cast(MONEY)
     named = (matched.join(first, "Name", "left")
-             .withColumn("Price", F.coalesce(F.col("_first_price"), F.col("Price"))).drop("_first_price"))
+             .withColumn("Price", F.coalesce(F.col("_first_price"), F.col("Price"))).drop("_first_price")
+             .withColumn("_bounds", bounds))
     return (named.withColumn("imputed", F.col("Price").isNull() & lo.isNotNull())
-            .withColumn("Price", F.coalesce(F.col("Price"), drawn)))
+            .withColumn("Price", F.coalesce(F.col("Price"), drawn)).drop("_bounds"))
 
 
 def round_money(lines: DataFrame) -> DataFrame:
