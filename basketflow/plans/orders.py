@@ -9,6 +9,7 @@ from basketflow.functions.standardize import location_key, order_status
 from basketflow.operators import events as event_ops
 from basketflow.operators import orders as ops
 from basketflow.session import shared_root
+from basketflow.sources.files import ensure_separate
 from basketflow.sources.tables import Tables
 
 DEFAULT_SEED = 42
@@ -395,6 +396,8 @@ def publish_orders_master(spark: SparkSession, root: str, out_root: str, seed: i
 def write_validated_lines(spark: SparkSession, root: str, clean_path: str, quarantine_path: str,
                           mode: str = "errorifexists") -> None:
     """Lines passing every rule go to ``clean_path``; failing lines with their rules to ``quarantine_path``."""
+    ensure_separate(clean_path, root)
+    ensure_separate(quarantine_path, root)
     t = Tables(spark, root)
     failures = ops.validate_lines(t.order_items, t.order_headers, t.products)
     failures.write.mode(mode).parquet(quarantine_path)
@@ -409,6 +412,7 @@ def append_event_orders(spark: SparkSession, root: str, out_root: str, seed: int
     The extended tables go under ``out_root`` (never over the inputs); the
     new rows are returned.
     """
+    ensure_separate(out_root, root)
     t = Tables(spark, root)
     new = event_ops.orders_from_events(t.behavior_events, t.products, t.order_items, t.order_headers, seed)
     base = out_root.rstrip("/")

@@ -109,3 +109,11 @@ def test_command_line_runs_a_job(spark, small_root, tmp_path):
     assert "orders_master" in available_jobs() and "full_refresh" in available_jobs()
     main(["run", "order_totals", small_root, str(tmp_path / "totals")])
     assert spark.read.parquet(str(tmp_path / "totals")).count() == orders.order_totals_job(spark, small_root).count()
+
+
+def test_writers_refuse_the_input_root(spark, small_root):
+    from basketflow.plans import exports
+    with pytest.raises(ValueError):
+        exports.csv_export(spark, small_root, small_root + "/exports")
+    with pytest.raises(ValueError):
+        orders.append_event_orders(spark, small_root, small_root)
