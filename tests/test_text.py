@@ -14,6 +14,7 @@ from basketflow.functions.text import Lexicon, WordLists, clean_text, terms, wit
 from basketflow.operators import textmodels as tm
 from basketflow.plans import text as jobs
 from basketflow.sources.tables import Tables
+from tests.conftest import data_root
 
 
 def py_clean(text, words):
@@ -67,8 +68,9 @@ def test_clean_examples(spark):
     assert got == ["wellmade didnt break", "", None, "trs bon lamp", "it can work"]
 
 
-def test_clean_matches_python(spark, root):
-    t = Tables(spark, root)
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_clean_matches_python(spark, dataset):
+    t = Tables(spark, data_root(dataset))
     words = WordLists.from_table(t.word_forms)
     rows = t.product_reviews.select("Reviews", clean_text("Reviews", words).alias("c")).collect()
     for r in rows:
@@ -122,8 +124,9 @@ def test_sentiment_example(spark):
                    (0.0, 0.0, 0.0, 0.0), (None, None, None, None)]
 
 
-def test_sentiment_matches_python(spark, root):
-    t = Tables(spark, root)
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_sentiment_matches_python(spark, dataset):
+    t = Tables(spark, data_root(dataset))
     words, lex = WordLists.from_table(t.word_forms), Lexicon.from_table(t.sentiment_lexicon)
     scored = with_sentiment(t.product_reviews.withColumn("c", clean_text("Reviews", words)), "c", lex).collect()
     for r in scored:
