@@ -227,3 +227,11 @@ def test_topic_term_distributions_sum_to_one(spark, small_root, tmp_path):
     full = tm.topic_terms(lda, tfidf.vocabulary, n=len(tfidf.vocabulary))
     sums = full.groupBy("topic").agg(F.sum("weight").alias("s")).collect()
     assert len(sums) == 5 and all(abs(r.s - 1) < 1e-9 for r in sums)
+
+
+def test_equal_texts_get_equal_topic_shares(spark, small_root):
+    shares = jobs.lda_document_topics_job(spark, small_root)
+    texts = jobs.cleaned_reviews(Tables(spark, small_root)).select("ReviewID", "CleanedReviews")
+    spread = (shares.join(texts, "ReviewID").groupBy("CleanedReviews", "topic")
+              .agg((F.max("share") - F.min("share")).alias("d")))
+    assert spread.where(F.col("d") > 1e-6).count() == 0
