@@ -64,10 +64,13 @@ class TfidfModel:
         """Unit-length sparse TF-IDF vectors (zero vector when no vocabulary term occurs)."""
         if not self.vocabulary:
             return docs.withColumn(out, array_to_vector(F.array().cast("array<double>")))
-        counts = CountVectorizerModel.from_vocabulary(self.vocabulary, inputCol=terms_col, outputCol="_tf")
+        # Never hand the vectorizer a null: the optimizer may evaluate it before
+        # a filter on the text when it combines filters.
+        docs = docs.withColumn("_tf_in", F.coalesce(F.col(terms_col), F.array().cast("array<string>")))
+        counts = CountVectorizerModel.from_vocabulary(self.vocabulary, inputCol="_tf_in", outputCol="_tf")
         weighted = ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="_tf", outputCol="_tfidf")
         unit = Normalizer(p=2.0, inputCol="_tfidf", outputCol=out)
-        return unit.transform(weighted.transform(counts.transform(docs))).drop("_tf", "_tfidf")
+        return unit.transform(weighted.transform(counts.transform(docs))).drop("_tf_in", "_tf", "_tfidf")
 
     def long_form(self, vectors: DataFrame, id_col: str, features: str = "features") -> DataFrame:
         """(id, term, weight) for every non-zero weight of each document."""

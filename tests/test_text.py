@@ -235,3 +235,18 @@ def test_equal_texts_get_equal_topic_shares(spark, small_root):
     spread = (shares.join(texts, "ReviewID").groupBy("CleanedReviews", "topic")
               .agg((F.max("share") - F.min("share")).alias("d")))
     assert spread.where(F.col("d") > 1e-6).count() == 0
+
+
+def test_scored_review_with_a_training_text_gets_its_cluster(spark, root, tmp_path):
+    from basketflow.plans.text import SCORING_CUTOFF
+    path = str(tmp_path / "model")
+    model = jobs.fit_review_cluster_model(spark, root, path)
+    t = Tables(spark, root)
+    cleaned = jobs.cleaned_reviews(t)
+    train = jobs.review_documents(cleaned.where(F.col("SubmittedAt") < F.lit(SCORING_CUTOFF).cast("timestamp_ntz")))
+    train_labels = (model.assign(model.tfidf.vectors(train, "_terms"))
+                    .select("CleanedReviews", F.col("Cluster").alias("train_cluster")).distinct())
+    scored = jobs.review_cluster_scoring(spark, root, path).join(cleaned.select("ReviewID", "CleanedReviews"), "ReviewID")
+    both = scored.join(train_labels, "CleanedReviews")
+    assert both.count() > 0
+    assert both.where(F.col("Cluster") != F.col("train_cluster")).count() == 0
