@@ -109,3 +109,10 @@ def test_geocode_lookup(spark):
     got = {r.Location: (r.latitude, r.longitude, r.shoppers, r.found) for r in geocode_locations(shoppers, places).collect()}
     assert got == {"A city, S, USA": (0.0, 3.0, 2, True), "B city, S, USA": (None, 3.0, 1, False),
                    "c city , S, USA": (None, None, 1, False)}
+
+
+def test_phone_fixed_point_on_shopper_phones(spark, root):
+    from basketflow.sources.tables import Tables
+    once = Tables(spark, root).shoppers.select(standardize_phone("Phone").alias("p"))
+    twice = once.select("p", standardize_phone("p").alias("q"))
+    assert twice.where(~F.col("p").eqNullSafe(F.col("q"))).count() == 0
