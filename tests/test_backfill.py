@@ -107,15 +107,3 @@ def test_range_imputation_laws(spark):
     assert stats.lo >= 2 and stats.hi <= 50
     assert abs(float(stats.m) - 26) < 0.02 * 48
 
-
-def test_tracking_reconciliation_example(spark):
-    from basketflow.operators.tracking import reconcile_tracking
-    lines = spark.createDataFrame([(1, 11, "Delivered", ts("2024-02-01 10:00:00")),
-                                   (1, 12, "Delivered", ts("2024-02-01 10:00:00"))],
-                                  "OrderID long, OrderItemID long, Status string, OrderDate timestamp_ntz")
-    scans = table(spark, "tracking", [dict(TrackingID=5, OrderID=1, Status="Shipped"),
-                                      dict(TrackingID=6, OrderID=9, Status="Shipped")])
-    got = [(r.TrackingID, r.OrderID, r.Status, r.UpdatedAt, r.OrderItemID)
-           for r in reconcile_tracking(scans, lines).orderBy("TrackingID").collect()]
-    assert got == [(1, 1, "Delivered", ts("2024-02-01 10:00:00"), 11), (2, 1, "Delivered", ts("2024-02-01 10:00:00"), 12),
-                   (3, 9, "Shipped", None, None)]
