@@ -16,10 +16,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from basketflow.plans import (events, exports, orders, payments, refresh, reviews, segmentation, shoppers, streams,
-                              text, tracking)
+from basketflow.plans import (events, exports, orders, payments, refresh, reports, reviews, segmentation, shoppers,
+                              streams, text, tracking)
 
-MODULES = [shoppers, events, orders, payments, tracking, reviews, text, segmentation, exports, refresh, streams]
+MODULES = [shoppers, events, orders, reports, payments, tracking, reviews, text, segmentation, exports, refresh, streams]
 
 
 def available_jobs() -> dict:

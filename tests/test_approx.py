@@ -6,7 +6,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from basketflow.functions.times import parse_event_time
-from basketflow.plans import events, orders
+from basketflow.plans import events, orders, reports
 from basketflow.sources.tables import Tables
 
 
@@ -21,7 +21,7 @@ def test_price_quantiles_within_rank_tolerance(spark, root):
     prices = defaultdict(list)
     for r in Tables(spark, root).order_items.where(F.col("Price").isNotNull()).select("ProductID", "Price").collect():
         prices[r.ProductID].append(float(r.Price))
-    out = orders.approx_price_quantiles_job(spark, root).collect()
+    out = reports.approx_price_quantiles_job(spark, root).collect()
     assert len(out) == len(prices)
     for r in out:
         values = sorted(prices[r.ProductID])

@@ -2,7 +2,7 @@
 
 import pytest
 
-from basketflow.plans import events, orders, payments, shoppers, tracking
+from basketflow.plans import events, orders, payments, reports, shoppers, tracking
 from tests.compare import assert_same
 from tests.conftest import data_root
 
@@ -26,10 +26,10 @@ CASES = [
     (orders.impute_price_residual_job, orders.IMPUTE_PRICE_RESIDUAL_SQL),
     (orders.validate_order_lines_job, orders.VALIDATE_ORDER_LINES_SQL),
     (orders.name_price_conflicts_job, orders.NAME_PRICE_CONFLICTS_SQL),
-    (orders.monthly_order_revenue_job, orders.MONTHLY_ORDER_REVENUE_SQL),
-    (orders.revenue_by_location_month_job, orders.REVENUE_BY_LOCATION_MONTH_SQL),
-    (orders.shopper_order_summary_job, orders.SHOPPER_ORDER_SUMMARY_SQL),
-    (orders.referential_integrity_job, orders.REFERENTIAL_INTEGRITY_SQL),
+    (reports.monthly_order_revenue_job, reports.MONTHLY_ORDER_REVENUE_SQL),
+    (reports.revenue_by_location_month_job, reports.REVENUE_BY_LOCATION_MONTH_SQL),
+    (reports.shopper_order_summary_job, reports.SHOPPER_ORDER_SUMMARY_SQL),
+    (reports.referential_integrity_job, reports.REFERENTIAL_INTEGRITY_SQL),
     (payments.dedupe_payments_job, payments.DEDUPE_PAYMENTS_SQL),
     (payments.payment_method_shares_job, payments.PAYMENT_METHOD_SHARES_SQL),
     (payments.payment_reconciliation_job, payments.PAYMENT_RECONCILIATION_SQL),
