@@ -320,3 +320,29 @@ SELECT (SELECT max(OrderItemID) FROM order_items) + n AS OrderItemID, (SELECT ma
        date_trunc('second', TRY_CAST(iso AS TIMESTAMP)) AS OrderDate, 1::BIGINT AS Count, Price AS TotalAmount
 FROM n
 """
+
+# Orders_Master without its seeded draws: orders holding a line whose price is
+# drawn are left out, and event-derived lines carry a null Status (their
+# Status is drawn).  Everything else must equal the job's output exactly.
+ORDERS_MASTER_UNDRAWN_SQL = r"""
+WITH ev AS (""" + ORDERS_FROM_EVENTS_IDS_SQL + r"""),
+lines AS (
+  SELECT i.OrderItemID, i.OrderID, i.ProductID, i.Price, i.Quantity, h.CustomerID, h.OrderDate, h.Count,
+         CASE h.Status WHEN 'Completed' THEN 'Delivered' WHEN 'Pending' THEN 'In Transit' ELSE h.Status END AS Status
+  FROM order_items i JOIN order_headers h USING (OrderID)
+  UNION ALL
+  SELECT OrderItemID, OrderID, ProductID, Price, Quantity, CustomerID, OrderDate, Count, NULL AS Status FROM ev
+), matched AS (
+  SELECT l.*, p.Name FROM lines l JOIN products p ON p.ProductID = l.ProductID AND l.Price IS NOT DISTINCT FROM p.Price
+), first AS (
+  SELECT Name, arg_min(Price, OrderItemID) AS fp FROM matched WHERE Price IS NOT NULL GROUP BY 1
+), priced AS (
+  SELECT m.* REPLACE (coalesce(f.fp, m.Price) AS Price) FROM matched m LEFT JOIN first f USING (Name)
+), clean AS (
+  SELECT * FROM priced WHERE OrderID NOT IN (SELECT OrderID FROM priced WHERE Price IS NULL)
+)
+SELECT OrderItemID, OrderID, ProductID, Price::DECIMAL(18,2) AS Price, Quantity::DECIMAL(12,2) AS Quantity,
+       CustomerID, OrderDate, Count, sum(Price * Quantity) OVER (PARTITION BY OrderID)::DECIMAL(38,4) AS TotalAmount,
+       Status, Name
+FROM clean
+"""
