@@ -107,3 +107,12 @@ def test_range_imputation_laws(spark):
     assert stats.lo >= 2 and stats.hi <= 50
     assert abs(float(stats.m) - 26) < 0.02 * 48
 
+
+
+def test_new_order_statuses_are_uniform(spark):
+    from basketflow.functions.draws import pick
+    from basketflow.operators.events import NEW_ORDER_STATUSES
+    rows = spark.range(0, 60000).select(pick(uniform(42, "new_order_status", "id"), NEW_ORDER_STATUSES).alias("s"))
+    shares = {r.s: r["count"] / 60000 for r in rows.groupBy("s").count().collect()}
+    assert set(shares) == set(NEW_ORDER_STATUSES)
+    assert all(abs(v - 1 / 3) < 0.01 for v in shares.values())
