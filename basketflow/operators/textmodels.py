@@ -125,7 +125,8 @@ def fit_kmeans(vectors: DataFrame, id_col: str, k: int = CLUSTERS, seeds=RESTART
     Clusters are renumbered from 0 by size descending, ties by the lowest
     member id.  Returns (assignments with ``Cluster``, centres in that order).
     """
-    data = spread(vectors.select(id_col, features)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = vectors.count()
+    data = spread(vectors.select(id_col, features), rows=rows).persist(StorageLevel.MEMORY_AND_DISK)
 
     def run(seed: int):
         model = KMeans(k=k, seed=seed, maxIter=max_rounds, tol=0.0, featuresCol=features,
