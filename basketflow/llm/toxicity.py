@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from basketflow.llm.rows import add_columns, fold, one_label, texts
 
@@ -135,15 +135,16 @@ def fit(toxic: list[str], unlabelled: list[str], prior: float, steps: int = 300,
     return ToxicModel({f: float(a) for f, a in zip(names, w[:-1], strict=True)}, float(w[-1]))
 
 
-def train(documents: DataFrame, labels: DataFrame, usable, toxic_most: int = TOXIC_DOCUMENTS,
+def train(documents: DataFrame, labels: DataFrame, usable: Column | None = None, toxic_most: int = TOXIC_DOCUMENTS,
           unlabelled_most: int = UNLABELLED_DOCUMENTS, prior: float | None = None) -> ToxicModel:
-    """Fit on the documents for which the condition ``usable`` holds.
+    """Fit on the documents for which the condition ``usable`` holds (default: all).
 
     ``labels`` (doc_id, label) confirms toxic documents.  ``prior`` is the
     share of toxic documents in the corpus; by default that among the labelled
     ones.  Unlabelled text is drawn from all usable documents; the numbers
     drawn are bounded by the two limits.
     """
+    usable = F.lit(True) if usable is None else usable
     labels = labels.where(usable)
     share = labels.agg(F.avg("label")).first()[0] or 0.0
     positive = labels.where("label = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxic_most)
