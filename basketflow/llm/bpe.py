@@ -33,7 +33,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CHUNK = 65_536
 OVERLAP = 1024
 #: Runs whose ids a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 CUT = regex.compile(PATTERN)
 IRREGULAR = regex.compile(r" (?:\s|\Z)")

@@ -25,17 +25,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from basketflow.llm.components import components, saved
-from basketflow.llm.rows import add_columns
+from basketflow.llm.rows import SLICE, add_columns, key_filter, may_have
 
 #: A pair at similarity 0.8 shares none of 32 bands of 5 samples with a probability of 3 in a million.
 BANDS, ROWS = 32, 5
 SAMPLES = BANDS * ROWS
 BITS = 512
-#: Five standard deviations of a similarity estimated from 160 samples; candidates this far below are still compared.
-SLACK = 0.16
+#: Four standard deviations of a similarity estimated from 160 samples; candidates this far below are still compared.
+SLACK = 0.128
 WORDS = 5
 #: Hashes of words remembered by each task.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 DRAW = np.random.default_rng(20)
 FACTORS = (DRAW.integers(0, 2 ** 31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
@@ -146,15 +146,23 @@ def confirmed(pairs: DataFrame, documents: DataFrame, width: int, percent: int)
     very many are spread over several streams, each led by that node's set.
     """
     pairs = saved(pairs.select("a", "b", F.pmod(F.xxhash64("b"), F.lit(64)).alias("part")))
-    needed = pairs.select("a").union(pairs.select("b")).toDF("doc_id").distinct()
+    leads = pairs.select(F.col("a").alias("doc_id"), "a", "part", F.lit(None).cast("long").alias("b")).distinct()
+    places = leads.union(pairs.select(F.col("b").alias("doc_id"), "a", "part", "b"))
+    wanted = documents.sparkSession.sparkContext.broadcast(key_filter(places.select(F.xxhash64("doc_id").alias("key"))))
 
-    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [pa.array([shingles(t, width, HASHES).tobytes() for t in batch.column("text").to_pylist()], pa.binary())]
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The sets of the documents in question; texts are not shuffled."""
+        for batch in batches:
+            chosen = np.flatnonzero(may_have(wanted.value, batch.column("key").to_numpy()))
+            for k in range(0, len(chosen), SLICE):
+                part = batch.take(pa.array(chosen[k:k + SLICE]))
+                sets = [shingles(t, width, HASHES).tobytes() for t in part.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "found"])
 
-    sets = saved(add_columns(documents.select("doc_id", "text").join(needed, "doc_id", "left_semi"), "found binary", compute, keep=["doc_id"]))
-    leads = pairs.select("a", "part").distinct().join(sets, F.col("a") == F.col("doc_id")).select("a", "part", F.lit(None).cast("long").alias("b"), "found")
-    partners = pairs.join(sets, F.col("b") == F.col("doc_id")).select("a", "part", "b", "found")
-    stream = leads.union(partners).repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first())
+    keyed = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64(F.col("doc_id").cast("long")).alias("key"))
+    sets = keyed.mapInArrow(compute, "doc_id long, found binary")
+    stream = (places.join(sets, "doc_id").select("a", "part", "b", "found")
+              .repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, leaders = None, []
@@ -194,13 +202,15 @@ def near_duplicates(documents: DataFrame, width: int = WORDS, percent: int = 80)
                     .agg(F.min_by(F.struct("bands", "sketch"), F.coalesce("doc_id", F.lit(2 ** 63 - 1))).alias("of"), F.min("doc_id").alias("node")))
     nodes = classes.where("node is not null").select("node", "of.bands", "of.sketch")
     shared = nodes.select("node", F.explode("bands").alias("band"))
-    crowded = (shared.groupBy("band").agg(F.min(F.struct(F.xxhash64("node", "band").alias("draw"), "node")).getField("node").alias("centre"),
-                                          F.count("*").alias("n")).where("n > 1").drop("n"))
-    members = saved(shared.join(crowded, "band"))
+    sizes = shared.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = saved(shared.join(sizes, "band"))
+    # The text that others were edited from shares more bands than they do among each other: it makes the best centre.
+    central = members.groupBy("node").agg(F.sum("n").alias("weight"))
+    centres = members.join(central, "node").groupBy("band").agg(F.max_by("node", F.struct("weight", "node")).alias("centre"))
     sketches = nodes.select("node", "sketch")
     limit = most_bits(percent / 100 - SLACK)
 
-    stars = members.where("node <> centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+    stars = members.join(centres, "band").where("node <> centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
     near = (stars.join(sketches.toDF("a", "sa"), "a").join(sketches.toDF("b", "sb"), "b")
             .where(apart(F.col("sa"), F.col("sb")) <= limit).select("a", "b"))
     links = saved(confirmed(near, documents, width, percent))

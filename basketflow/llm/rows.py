@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StructType
@@ -58,3 +59,23 @@ def one_label(labels: DataFrame, column: str) -> DataFrame:
     """One 0/1 ``label`` per ``doc_id``: the majority of its non-null labels (a tie counts as 1)."""
     known = labels.where(F.col("doc_id").isNotNull() & F.col(column).isNotNull())
     return known.groupBy("doc_id").agg((F.avg(F.col(column)) >= 0.5).cast("int").alias("label"))
+
+
+#: Bits of the filters sent to every task: 2 MB, whatever the number of keys.
+FILTER_BITS = 2 ** 24
+
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bitmap of the hashes in the 64-bit column ``key``; with very many keys it lets more of the others pass."""
+    place = F.col("key").bitwiseAND(FILTER_BITS - 1)
+    marks = keys.select(F.shiftright(place, 6).alias("word"), F.expr(f"shiftleft(1L, cast((key & {FILTER_BITS - 1}) & 63 as int))").alias("bit"))
+    marks = marks.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[marks["word"].to_numpy()] = marks["bits"].to_numpy()
+    return bits
+
+
+def may_have(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which of ``keys`` the bitmap marks: all that were put in, and few others."""
+    place = keys & (FILTER_BITS - 1)
+    return bits[place >> 6] >> (place & 63) & 1 > 0

@@ -15,16 +15,14 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from basketflow.llm.rows import add_columns
+from basketflow.llm.rows import add_columns, key_filter, may_have
 
 WINDOW = 8
 #: A window says little if fewer of its words than this are literal.
 LITERAL = 4
 #: A question counts as leaked if a document holds so much of its windows.
 COVERAGE = 0.5
-#: Size of the bitmap that tells tasks which windows to report, whatever the size of the benchmark.
-FILTER_BITS = 2 ** 24
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 #: Words that are units when they follow a number.
 UNITS = frozenset("""% $ € £ ¥ mm cm m km in ft yd mi mile miles metre metres meter meters inch inches feet foot
@@ -89,8 +87,7 @@ def found(texts: list[str | None], bits: np.ndarray | None) -> pa.Array:
         words = (text or "").split()
         keys, telling, slots = windows(words) if len(words) >= WINDOW else (np.zeros(0, np.int64), np.zeros(0, bool), None)
         if bits is not None and len(keys):
-            place = keys & (FILTER_BITS - 1)
-            telling = telling & (bits[place >> 6] >> (place & 63) & 1 > 0)
+            telling = telling & may_have(bits, keys)
         rows.append([{"key": int(keys[i]), "at": int(i), "slots": [words[j].strip(EDGES).lower() for j in range(i, i + WINDOW) if slots[j]]}
                      for i in np.flatnonzero(telling)])
     return pa.array(rows, pa.list_(pa.struct([("key", pa.int64()), ("at", pa.int32()), ("slots", pa.list_(pa.string()))])))
@@ -110,12 +107,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     items = (add_columns(items, HITS, lambda b: [found(b.column("text").to_pylist(), None)], keep=["item_id"])
              .select("item_id", F.size("hits").alias("windows"), F.explode("hits").alias("hit"))
              .select("item_id", "windows", "hit.key", F.col("hit.at").alias("item_at"), F.col("hit.slots").alias("item_slots")))
-    place = F.col("key").bitwiseAND(FILTER_BITS - 1)
-    marks = items.select(F.shiftright(place, 6).alias("word"), F.expr(f"shiftleft(1L, cast((key & {FILTER_BITS - 1}) & 63 as int))").alias("bit"))
-    marks = marks.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[marks["word"].to_numpy()] = marks["bits"].to_numpy()
-    shared = documents.sparkSession.sparkContext.broadcast(bits)
+    shared = documents.sparkSession.sparkContext.broadcast(key_filter(items.select("key")))
 
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     hits = (add_columns(keyed, HITS, lambda b: [found(b.column("text").to_pylist(), shared.value)], keep=["doc_id", "text_key"])
