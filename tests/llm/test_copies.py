@@ -69,7 +69,7 @@ def test_planted_questions_are_found(spark, root):
 def test_fingerprints(spark):
     frame = odd_documents(spark).selectExpr("*", "text as other")
     assert all(r.near == 1 and r.text_fingerprint == r.other_fingerprint for r in spots.compared(frame, "text", {"other": "near"}).collect())
-    edited = BASE.replace("sailors", "farmers")
+    edited = BASE.replace("lazy", "idle")
     assert 0.3 < spots.likeness(spots.fingerprint(BASE), spots.fingerprint(edited)) < 1
     assert spots.likeness(spots.fingerprint(BASE), spots.fingerprint("und der Hund schläft in dem Haus")) == 0
     assert spots.likeness(spots.fingerprint(BASE), spots.fingerprint("word"), least=0.5) == 0
