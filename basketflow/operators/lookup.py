@@ -22,34 +22,3 @@ def small_rows(df: DataFrame, max_rows: int = MAX_INLINE_ROWS, what: str = "tabl
     if len(rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; too large to inline")
     return rows
-
-
-def partition_count(df: DataFrame) -> int | None:
-    """Number of partitions of ``df``'s plan, or None where the session cannot tell."""
-    try:
-        return df.rdd.getNumPartitions()
-    except Exception:
-        return None
-
-
-def default_parallelism(df: DataFrame) -> int | None:
-    try:
-        return df.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return None
-
-
-def spread(df: DataFrame, rows: int | None = None, rows_per_partition: int = 10_000) -> DataFrame:
-    """Round-robin ``df`` over the session's parallelism when it has fewer partitions.
-
-    For CPU-heavy row-local work (text cleaning, scoring, model fitting) on
-    inputs stored as a few large files.  When the row count is known, no more
-    partitions than ``rows / rows_per_partition`` are made, since tiny
-    partitions only add task overhead.  Inputs that already have enough
-    partitions pass through untouched, so no shuffle is added at scale.
-    """
-    parallelism, partitions = default_parallelism(df), partition_count(df)
-    if parallelism is None or partitions is None or partitions >= parallelism:
-        return df
-    target = parallelism if rows is None else min(parallelism, max(1, -(-rows // rows_per_partition)))
-    return df.repartition(target) if target > partitions else df

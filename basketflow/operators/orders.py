@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,6 +145,21 @@ def audit_order_totals(headers: DataFrame, items: DataFrame) -> DataFrame:
             .select("OrderID", "ProductID", "TotalAmount", "line_total", "null_prices"))
 
 
+def exact_cents(amount: Column, quantity: Column) -> Column:
+    """``amount / quantity`` rounded once, half to even, to two places; null for quantity zero.
+
+    ``amount`` has at most four places and ``quantity`` two, so the quotient in
+    cents is that of two whole numbers.
+    """
+    whole = lambda c, scale: (c * F.lit(scale)).cast("decimal(28,0)")
+    a, b = whole(F.abs(amount), 10_000), F.nullif(whole(F.abs(quantity), 100), F.lit(0).cast("decimal(28,0)"))
+    cents = F.floor(F.try_divide(a - F.try_mod(a, b), b)).cast("decimal(18,0)")
+    twice = F.try_mod(a, b) * 2
+    up = (twice > b) | ((twice == b) & (cents % 2 == 1))
+    sign = F.when((amount < 0) != (quantity < 0), -1).otherwise(1)
+    return (sign * (cents + up.cast("int")) / 100).cast(MONEY)
+
+
 def impute_price_residual(items: DataFrame, headers: DataFrame, payments: DataFrame) -> DataFrame:
     """Recover a missing price from the payment minus the priced lines.
 
@@ -162,8 +177,8 @@ def impute_price_residual(items: DataFrame, headers: DataFrame, payments: DataFr
               .join(headers.select("OrderID", "TotalAmount"), "OrderID")
               .withColumn("_target", F.greatest(F.col("_paid"), F.col("TotalAmount")).cast(MONEY)))
     lines = items.join(orders.select("OrderID", "_known", "_first_null", "_target"), "OrderID")
-    residual = F.try_divide(F.col("_target") - F.col("_known"), F.col("Quantity"))
-    repaired_price = (F.when(F.col("OrderItemID") == F.col("_first_null"), F.bround(residual, 2))
+    residual = exact_cents(F.col("_target") - F.col("_known"), F.col("Quantity"))
+    repaired_price = (F.when(F.col("OrderItemID") == F.col("_first_null"), residual)
                       .otherwise(F.when(F.col("Quantity") != 0, F.lit(0))))
     return lines.select(
         "OrderItemID", "OrderID",

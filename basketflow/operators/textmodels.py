@@ -21,12 +21,12 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketflow.operators.lookup import spread
 
 VOCABULARY_SIZE = 1000
 CLUSTERS = 5
 RESTART_SEEDS = list(range(42, 52))
 KMEANS_MAX_ROUNDS = 300
+KMEANS_PARTITIONS = 8
 TOPICS = 5
 TOPIC_TERMS = 10
 
@@ -118,15 +118,17 @@ class ClusterModel:
 
 
 def fit_kmeans(vectors: DataFrame, id_col: str, k: int = CLUSTERS, seeds=RESTART_SEEDS,
-               max_rounds: int = KMEANS_MAX_ROUNDS, features: str = "features"):
+               max_rounds: int = KMEANS_MAX_ROUNDS, features: str = "features", partitions: int = KMEANS_PARTITIONS):
     """Best of several k-means runs (least total squared distance).
 
     Each run iterates until no centre moves (tol 0) or ``max_rounds``.
     Clusters are renumbered from 0 by size descending, ties by the lowest
-    member id.  Returns (assignments with ``Cluster``, centres in that order).
+    member id.  The sampling of first centres depends on how rows are dealt, so
+    they are dealt by id to a given number of ``partitions`` (more for larger
+    inputs), whatever the cluster.  Returns (assignments with ``Cluster``, centres in that order).
     """
-    rows = vectors.count()
-    data = spread(vectors.select(id_col, features), rows=rows).persist(StorageLevel.MEMORY_AND_DISK)
+    data = (vectors.select(id_col, features).repartition(partitions, id_col).sortWithinPartitions(id_col)
+            ).persist(StorageLevel.MEMORY_AND_DISK)
 
     def run(seed: int):
         model = KMeans(k=k, seed=seed, maxIter=max_rounds, tol=0.0, featuresCol=features,

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.text import Lexicon, WordLists, clean_text, terms, with_clean_text, with_sentiment
 from basketflow.operators import textmodels as tm
-from basketflow.operators.lookup import spread
 from basketflow.session import shared_root, work_path
 from basketflow.sources.tables import Tables
 
@@ -17,7 +16,7 @@ SCORING_CUTOFF = "2024-10-01 00:00:00"
 
 def cleaned_reviews(t: Tables, words: WordLists | None = None) -> DataFrame:
     """product_reviews with CleanedReviews (the word table is inlined when small, else joined)."""
-    reviews = spread(t.product_reviews)
+    reviews = t.product_reviews.repartition("ReviewID")
     if words is not None:
         return reviews.withColumn("CleanedReviews", clean_text("Reviews", words))
     return with_clean_text(reviews, "Reviews", "CleanedReviews", t.word_forms, "ReviewID")
