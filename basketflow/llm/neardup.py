@@ -5,7 +5,10 @@ at once.  MinHash samples of every class are cut into bands; classes that
 share a band are candidates.  The samples are also folded into a bitmap where
 each flips one bit: samples that two classes share cancel out in the XOR of
 their bitmaps, so its population count tells high similarities apart
-precisely, in eight words per class.  Candidates that pass are compared on their full sets.
+precisely, in eight words per class.  A second bitmap, where every shingle flips
+a bit, never differs in more bits than the sets differ in shingles, so it rules
+out candidates just below the limit without losing a link.  Candidates that
+pass both are compared on their full sets.
 
 A band may be shared by very many classes.  Its members are first compared
 with one of them only.  Most then fall into one component, and only members of
@@ -31,6 +34,8 @@ from basketflow.llm.rows import SLICE, add_columns, key_filter, may_have
 BANDS, ROWS = 32, 5
 SAMPLES = BANDS * ROWS
 BITS = 512
+#: Bits of the bitmap of the whole set; sets that differ in many more shingles are told apart by the samples alone.
+SET_BITS = 2048
 #: Four standard deviations of a similarity estimated from 160 samples; candidates this far below are still compared.
 SLACK = 0.128
 WORDS = 5
@@ -94,8 +99,12 @@ def bands(low: np.ndarray) -> np.ndarray:
 
 def odd_sketch(low: np.ndarray) -> np.ndarray:
     """The parity bitmap of the samples, as 64-bit words."""
-    places = mixed(low.astype(np.uint64) ^ SALTS) % np.uint64(BITS)
-    odd = np.bincount(places.astype(np.int64), minlength=BITS) & 1
+    return parity(mixed(low.astype(np.uint64) ^ SALTS), BITS)
+
+
+def parity(values: np.ndarray, bits: int) -> np.ndarray:
+    """A bitmap of ``bits`` places where each value has flipped one, as 64-bit words."""
+    odd = np.bincount((values % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -104,18 +113,28 @@ def most_bits(similarity: float) -> int:
     return int(BITS / 2 * (1 - exp(-4 * SAMPLES * (1 - similarity) / BITS))) + 1
 
 
-def apart(a: Column, b: Column) -> Column:
-    """Bits that differ between two sketches."""
+def apart(a: Column, b: Column, bits: int) -> Column:
+    """Bits that differ between two bitmaps."""
     total = F.lit(0)
-    for k in range(BITS // 64):
+    for k in range(bits // 64):
         total = total + F.bit_count(a[k].bitwiseXOR(b[k]))
     return total
 
 
+def may_link(a: Column, b: Column, percent: int) -> Column:
+    """Whether two classes (n_shingles, sketch, flips) may have ``100 * intersection >= percent * union``.
+
+    Such sets differ in at most ``(100 - percent) / (100 + percent)`` of the sum of their sizes.
+    """
+    alike = apart(a["sketch"], b["sketch"], BITS) <= most_bits(percent / 100 - SLACK)
+    differ = apart(a["flips"], b["flips"], SET_BITS)
+    return alike & (differ * (100 + percent) <= (a["n_shingles"] + b["n_shingles"]) * (100 - percent))
+
+
 def signatures(documents: DataFrame, width: int) -> DataFrame:
-    """(doc_id, n_shingles, digest, bands, sketch) of every document; the last three are null for empty sets."""
+    """(doc_id, n_shingles, digest, bands, sketch, flips) of every document; the last four are null for empty sets."""
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        sizes, digests, keys, sketches = [], [], [], []
+        sizes, digests, keys, sketches, flips = [], [], [], [], []
         for text in batch.column("text").to_pylist():
             found = shingles(text, width, HASHES)
             sizes.append(len(found))
@@ -124,13 +143,14 @@ def signatures(documents: DataFrame, width: int) -> DataFrame:
                 digests.append(blake2b(found.tobytes(), digest_size=16).digest())
                 keys.append(bands(low))
                 sketches.append(odd_sketch(low))
+                flips.append(parity(found, SET_BITS))
             else:
-                for column in (digests, keys, sketches):
+                for column in (digests, keys, sketches, flips):
                     column.append(None)
         longs = pa.list_(pa.int64())
-        return [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, longs), pa.array(sketches, longs)]
+        return [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, longs), pa.array(sketches, longs), pa.array(flips, longs)]
 
-    return add_columns(documents.select("doc_id", "text"), "n_shingles long, digest binary, bands array<long>, sketch array<long>",
+    return add_columns(documents.select("doc_id", "text"), "n_shingles long, digest binary, bands array<long>, sketch array<long>, flips array<long>",
                        compute, keep=["doc_id"])
 
 
@@ -199,20 +219,19 @@ def near_duplicates(documents: DataFrame, width: int = WORDS, percent: int = 80)
     """
     marked = saved(signatures(documents, width))
     classes = saved(marked.where("digest is not null").groupBy("digest")
-                    .agg(F.min_by(F.struct("bands", "sketch"), F.coalesce("doc_id", F.lit(2 ** 63 - 1))).alias("of"), F.min("doc_id").alias("node")))
-    nodes = classes.where("node is not null").select("node", "of.bands", "of.sketch")
+                    .agg(F.min_by(F.struct("bands", F.struct("n_shingles", "sketch", "flips").alias("bits")), F.coalesce("doc_id", F.lit(2 ** 63 - 1))).alias("of"), F.min("doc_id").alias("node")))
+    nodes = classes.where("node is not null").select("node", "of.bands", "of.bits")
     shared = nodes.select("node", F.explode("bands").alias("band"))
     sizes = shared.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = saved(shared.join(sizes, "band"))
     # The text that others were edited from shares more bands than they do among each other: it makes the best centre.
     central = members.groupBy("node").agg(F.sum("n").alias("weight"))
     centres = members.join(central, "node").groupBy("band").agg(F.max_by("node", F.struct("weight", "node")).alias("centre"))
-    sketches = nodes.select("node", "sketch")
-    limit = most_bits(percent / 100 - SLACK)
+    sketches = nodes.select("node", "bits")
 
     stars = members.join(centres, "band").where("node <> centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
     near = (stars.join(sketches.toDF("a", "sa"), "a").join(sketches.toDF("b", "sb"), "b")
-            .where(apart(F.col("sa"), F.col("sb")) <= limit).select("a", "b"))
+            .where(may_link(F.col("sa"), F.col("sb"), percent)).select("a", "b"))
     links = saved(confirmed(near, documents, width, percent))
     first = components(links)
 
@@ -222,10 +241,10 @@ def near_duplicates(documents: DataFrame, width: int = WORDS, percent: int = 80)
     placed = saved(placed.join(mixed_bands, "band", "left_semi").join(sketches, "node"))
     main = (placed.groupBy("band", "component").agg(F.count("*").alias("n"))
             .groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main")))
-    left = placed.join(main, "band").where("component <> main").select("band", F.col("node").alias("a"), F.col("component").alias("ca"), F.col("sketch").alias("sa"), "main")
-    right = placed.select("band", F.col("node").alias("b"), F.col("component").alias("cb"), F.col("sketch").alias("sb"))
+    left = placed.join(main, "band").where("component <> main").select("band", F.col("node").alias("a"), F.col("component").alias("ca"), F.col("bits").alias("sa"), "main")
+    right = placed.select("band", F.col("node").alias("b"), F.col("component").alias("cb"), F.col("bits").alias("sb"))
     apart_yet = (left.join(right, "band").where((F.col("ca") < F.col("cb")) | ((F.col("cb") == F.col("main")) & (F.col("ca") != F.col("cb"))))
-                 .where(apart(F.col("sa"), F.col("sb")) <= limit)
+                 .where(may_link(F.col("sa"), F.col("sb"), percent))
                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     more = confirmed(apart_yet, documents, width, percent)
     found = components(links.union(more))
