@@ -8,7 +8,9 @@ no Python worker.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,11 +57,20 @@ class Lexicon:
         return cls(valence, kind)
 
 
-def literal_map(d: dict) -> Column:
-    if not d:
-        return F.create_map().cast("map<string,string>")
-    keys = list(d.keys())
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(d[k]) for k in keys]))
+def dictionary(words: dict[str, str] | dict[str, float], kind: str = "string") -> Callable[[Column], Column]:
+    """A lookup of words in ``words`` (null for others) whose cost does not grow with their number.
+
+    Spark searches a map from its first key on, so the words are dealt to many
+    small maps by their CRC-32 and only one of them is searched.
+    """
+    if not words:
+        return lambda word: F.lit(None).cast(kind)
+    parts = [{} for _ in range(len(words) // 2 + 1)]
+    for word, value in words.items():
+        parts[crc32(word.encode()) % len(parts)][word] = value
+    empty = F.create_map().cast(f"map<string,{kind}>")
+    maps = F.array(*[F.create_map(*[F.lit(x) for pair in part.items() for x in pair]) if part else empty for part in parts])
+    return lambda word: F.get(maps, (F.crc32(word.cast("binary")) % len(parts)).cast("int"))[word]
 
 
 def raw_words(c: Column | str) -> Column:
@@ -91,8 +102,8 @@ def clean_text(c: Column | str, words: WordLists) -> Column:
     if words.stops:
         tokens = F.filter(tokens, lambda w: ~w.isin(words.stops))
     if words.lemmas:
-        lemma_of = literal_map(words.lemmas)
-        tokens = F.transform(tokens, lambda w: F.coalesce(lemma_of[w], w))
+        lemma_of = dictionary(words.lemmas)
+        tokens = F.transform(tokens, lambda w: F.coalesce(lemma_of(w), w))
     return F.when(c.isNotNull(), F.array_join(tokens, " "))
 
 
@@ -112,14 +123,14 @@ def with_sentiment(df: DataFrame, text_col: str, lexicon: Lexicon, prefix: str =
     (scaled 1, 0.95, 0.9 by distance), negators multiply it by -0.74.
     A null text gives null scores, an empty one four zeros.
     """
-    val = literal_map(lexicon.valence)
-    kind = literal_map(lexicon.kind)
+    val = dictionary(lexicon.valence, "double")
+    kind = dictionary(lexicon.kind)
     toks, base, vals = "_sent_tokens", "_sent_base", "_sent_values"
     text = F.col(text_col)
 
     def step(v, word, scale):
-        k = kind[word]
-        return (F.when(word.isNull() | val[word].isNotNull(), v)
+        k = kind(word)
+        return (F.when(word.isNull() | val(word).isNotNull(), v)
                 .when(k == "booster", v + F.signum(v) * F.lit(BOOST_STEP) * scale)
                 .when(k == "dampener", v - F.signum(v) * F.lit(BOOST_STEP) * scale)
                 .when(k == "negator", v * F.lit(NEGATION_FACTOR))
@@ -136,7 +147,7 @@ def with_sentiment(df: DataFrame, text_col: str, lexicon: Lexicon, prefix: str =
 
     v = F.col(vals)
     scored = (df.withColumn(toks, F.filter(F.split(text, " "), lambda w: F.length(w) > 1))
-              .withColumn(base, F.transform(F.col(toks), lambda t: F.coalesce(val[t], F.lit(0.0)).cast("double")))
+              .withColumn(base, F.transform(F.col(toks), lambda t: F.coalesce(val(t), F.lit(0.0)).cast("double")))
               .withColumn(vals, F.transform(F.col(base), adjusted))
               .withColumn("_sent_sum", F.aggregate(v, F.lit(0.0), lambda a, x: a + x))
               .withColumn("_sent_pos", F.aggregate(v, F.lit(0.0), lambda a, x: a + F.when(x > 0, x + 1).otherwise(F.lit(0.0))))

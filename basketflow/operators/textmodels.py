@@ -18,7 +18,7 @@ from pyspark.ml.clustering import KMeans, LDA
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -43,6 +43,13 @@ def top_terms(docs: DataFrame, terms_col: str, k: int = VOCABULARY_SIZE) -> Data
     return top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("count"), F.asc("term"))))
 
 
+def entries(features: str) -> Column:
+    """The stored entries of a vector column as an array of (index, value): for sparse vectors the non-zero ones."""
+    v = F.unwrap_udt(features)
+    places = F.coalesce(v["indices"], F.transform(v["values"], lambda x, i: i))
+    return F.arrays_zip(places.alias("index"), v["values"].alias("value"))
+
+
 @dataclass
 class TfidfModel:
     """Vocabulary with smoothed IDF weights: idf(t) = ln((1 + N) / (1 + df(t))) + 1."""
@@ -75,9 +82,9 @@ class TfidfModel:
     def long_form(self, vectors: DataFrame, id_col: str, features: str = "features") -> DataFrame:
         """(id, term, weight) for every non-zero weight of each document."""
         vocab = F.array(*[F.lit(t) for t in self.vocabulary]) if self.vocabulary else F.array().cast("array<string>")
-        return (vectors.select(id_col, F.posexplode(vector_to_array(features)).alias("_i", "weight"))
-                .where(F.col("weight") != 0)
-                .select(id_col, F.element_at(vocab, F.col("_i") + 1).alias("term"), "weight"))
+        return (vectors.select(id_col, F.explode(entries(features)).alias("_e"))
+                .where(F.col("_e")["value"] != 0)
+                .select(id_col, F.get(vocab, F.col("_e")["index"]).alias("term"), F.col("_e")["value"].alias("weight")))
 
     def to_json(self) -> str:
         return json.dumps({"vocabulary": self.vocabulary, "idf": self.idf, "documents": self.documents})
@@ -105,12 +112,18 @@ class ClusterModel:
         return cls(TfidfModel.from_json(json.dumps(payload["tfidf"])), payload["centres"])
 
     def assign(self, vectors: DataFrame, features: str = "features") -> DataFrame:
-        """Nearest centre (Euclidean, ties to the lower number) and its distance."""
-        x = vector_to_array(features)
-        dists = F.array(*[
-            F.aggregate(F.zip_with(x, F.array(*[F.lit(float(v)) for v in c]), lambda a, b: (a - b) * (a - b)),
-                        F.lit(0.0), lambda s, d: s + d)
-            for c in self.centres])
+        """Nearest centre (Euclidean, ties to the lower number) and its distance.
+
+        Only the vector's own entries are visited: each replaces its share of
+        the centre's squared length, which is known beforehand.
+        """
+        def squared(centre: list[float]) -> Column:
+            at = F.array(*[F.lit(float(v)) for v in centre])
+            moved = F.aggregate(entries(features), F.lit(0.0),
+                                lambda s, e: s + e["value"] * (e["value"] - F.lit(2.0) * F.get(at, e["index"])))
+            return F.greatest(F.lit(0.0), moved + F.lit(math.fsum(v * v for v in centre)))
+
+        dists = F.array(*[squared(c) for c in self.centres])
         return (vectors.withColumn("_d", dists)
                 .withColumn("Cluster", (F.array_position(F.col("_d"), F.array_min(F.col("_d"))) - 1).cast("int"))
                 .withColumn("distance", F.sqrt(F.array_min(F.col("_d"))))

@@ -10,7 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from basketflow.functions.text import Lexicon, WordLists, clean_text, terms, with_sentiment
+from basketflow.functions.text import Lexicon, WordLists, clean_text, dictionary, terms, with_sentiment
 from basketflow.operators import textmodels as tm
 from basketflow.plans import text as jobs
 from basketflow.sources.tables import Tables
@@ -250,3 +250,10 @@ def test_scored_review_with_a_training_text_gets_its_cluster(spark, root, tmp_pa
     both = scored.join(train_labels, "CleanedReviews")
     assert both.count() > 0
     assert both.where(F.col("Cluster") != F.col("train_cluster")).count() == 0
+
+
+def test_dictionary_finds_every_word(spark):
+    words = {f"word{i}": float(i) for i in range(500)} | {"été": -1.0}
+    rows = spark.createDataFrame([(w,) for w in [*words, "other", None]], "word string")
+    got = {r.word: r.value for r in rows.select("word", dictionary(words, "double")(F.col("word")).alias("value")).collect()}
+    assert got == words | {"other": None, None: None}
