@@ -8,6 +8,7 @@ no Python worker.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from zlib import crc32
@@ -68,8 +69,8 @@ def dictionary(words: dict[str, str] | dict[str, float], kind: str = "string") -
     parts = [{} for _ in range(len(words) // 2 + 1)]
     for word, value in words.items():
         parts[crc32(word.encode()) % len(parts)][word] = value
-    empty = F.create_map().cast(f"map<string,{kind}>")
-    maps = F.array(*[F.create_map(*[F.lit(x) for pair in part.items() for x in pair]) if part else empty for part in parts])
+    # One constant, which Spark parses once while it plans the query.
+    maps = F.from_json(F.lit(json.dumps(parts)), f"array<map<string,{kind}>>")
     return lambda word: F.get(maps, (F.crc32(word.cast("binary")) % len(parts)).cast("int"))[word]
 
 
