@@ -1,9 +1,9 @@
 """Review text cleaning and lexicon sentiment as Spark expressions.
 
-Word lists are small reference tables.  They are collected once (with a size
-check), inlined into the plan as literals and applied with higher-order
+Word lists grow with a language, not with the reviews.  They are collected
+once, inlined into the plan as constants and applied with higher-order
 functions, so cleaning and scoring run inside each task with no shuffle and
-no Python worker.
+no Python worker, in batch jobs and streams alike.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from zlib import crc32
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.operators.lookup import small_rows
-
 # Word that tokenizers split into two words.
 FUSED_FORMS = {"cannot": ["can", "not"]}
 
@@ -38,7 +36,7 @@ class WordLists:
 
     @classmethod
     def from_table(cls, word_forms: DataFrame) -> "WordLists":
-        rows = small_rows(word_forms.select("form", "lemma", "stop"), what="word_forms")
+        rows = word_forms.select("form", "lemma", "stop").collect()
         stops = sorted({r["form"] for r in rows if r["stop"]})
         lemmas = {r["form"]: r["lemma"] for r in rows if r["lemma"] is not None}
         return cls(stops, lemmas)
@@ -52,7 +50,7 @@ class Lexicon:
 
     @classmethod
     def from_table(cls, lexicon: DataFrame) -> "Lexicon":
-        rows = small_rows(lexicon.select("word", "valence", "kind"), what="sentiment_lexicon")
+        rows = lexicon.select("word", "valence", "kind").collect()
         valence = {r["word"]: float(r["valence"]) for r in rows if r["valence"] is not None}
         kind = {r["word"]: r["kind"] for r in rows if r["kind"] in ("booster", "dampener", "negator")}
         return cls(valence, kind)
@@ -164,35 +162,3 @@ def with_sentiment(df: DataFrame, text_col: str, lexicon: Lexicon, prefix: str =
     return (scored.withColumn(f"{prefix}neg", share(m_)).withColumn(f"{prefix}neu", share(z_))
             .withColumn(f"{prefix}pos", share(p_)).withColumn(f"{prefix}compound", compound)
             .drop(toks, base, vals, "_sent_sum", "_sent_pos", "_sent_neg", "_sent_zero"))
-
-
-# Word lists up to this many rows are inlined into the plan; larger ones are joined.
-INLINE_WORD_FORMS = 20_000
-
-
-def with_clean_text(df: DataFrame, text_col: str, out_col: str, word_forms: DataFrame, id_col: str,
-                    inline_limit: int = INLINE_WORD_FORMS) -> DataFrame:
-    """Add ``out_col`` = cleaned ``text_col`` using the ``word_forms`` table.
-
-    A word table of at most ``inline_limit`` rows is collected once and
-    applied in place (no shuffle).  A larger one is never collected: the
-    words are exploded with their positions, stop words removed by an anti
-    join, lemmas attached by a join (the planner broadcasts the table only
-    when its measured size allows), and each document's words are put back
-    in order by a group-by on ``id_col`` (one document per group; ``id_col``
-    must identify rows).
-    """
-    if word_forms.limit(inline_limit + 1).count() <= inline_limit:
-        return df.withColumn(out_col, clean_text(text_col, WordLists.from_table(word_forms)))
-    words = df.select(id_col, F.posexplode(raw_words(text_col)).alias("_pos", "_word"))
-    stops = word_forms.where(F.col("stop")).select(F.col("form").alias("_word")).distinct()
-    lemmas = (word_forms.where(F.col("lemma").isNotNull())
-              .groupBy(F.col("form").alias("_word")).agg(F.min("lemma").alias("_lemma")))
-    kept = words.join(stops, "_word", "left_anti").join(lemmas, "_word", "left")
-    regrouped = kept.groupBy(id_col).agg(F.array_sort(F.collect_list(
-        F.struct("_pos", F.coalesce("_lemma", "_word").alias("_w")))).alias("_words"))
-    joined = df.join(regrouped, id_col, "left")
-    text = F.col(text_col)
-    cleaned = F.when(text.isNotNull(), F.coalesce(
-        F.array_join(F.transform("_words", lambda s: s["_w"]), " "), F.lit("")))
-    return joined.withColumn(out_col, cleaned).drop("_words")

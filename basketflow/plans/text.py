@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.functions.text import Lexicon, WordLists, clean_text, terms, with_clean_text, with_sentiment
+from basketflow.functions.text import Lexicon, WordLists, clean_text, terms, with_sentiment
 from basketflow.operators import textmodels as tm
 from basketflow.session import shared_root, work_path
 from basketflow.sources.tables import Tables
@@ -14,12 +14,10 @@ from basketflow.sources.tables import Tables
 SCORING_CUTOFF = "2024-10-01 00:00:00"
 
 
-def cleaned_reviews(t: Tables, words: WordLists | None = None) -> DataFrame:
-    """product_reviews with CleanedReviews (the word table is inlined when small, else joined)."""
-    reviews = t.product_reviews.repartition("ReviewID")
-    if words is not None:
-        return reviews.withColumn("CleanedReviews", clean_text("Reviews", words))
-    return with_clean_text(reviews, "Reviews", "CleanedReviews", t.word_forms, "ReviewID")
+def cleaned_reviews(t: Tables) -> DataFrame:
+    """product_reviews with CleanedReviews."""
+    words = WordLists.from_table(t.word_forms)
+    return t.product_reviews.repartition("ReviewID").withColumn("CleanedReviews", clean_text("Reviews", words))
 
 
 def review_documents(reviews: DataFrame) -> DataFrame:
@@ -85,8 +83,12 @@ def sentiment_by_product_job(spark: SparkSession, root: str) -> DataFrame:
             .select("ProductID", "Name", "reviews", "mean_compound", "mean_rating"))
 
 
-def review_clusters(t: Tables):
-    """Fit the review clusters; returns (assignments, ClusterModel, vectors)."""
+def review_clusters(t: Tables, model_path: str | None = None):
+    """(assignments, ClusterModel, vectors) of the reviews, by the model saved at ``model_path`` or else a new one."""
+    if model_path:
+        saved = tm.ClusterModel.load(t.spark, model_path)
+        vectors = saved.tfidf.vectors(review_documents(cleaned_reviews(t)), "_terms")
+        return saved.assign(vectors).select("ReviewID", "Cluster"), saved, vectors
     vectors, model = review_vectors(t)
     assigned, centres = tm.fit_kmeans(vectors, "ReviewID")
     return assigned, tm.ClusterModel(model, centres), vectors
@@ -144,11 +146,15 @@ def lda_document_topics(spark: SparkSession, root: str, model_path: str) -> Data
     return tm.document_topics(lda, tfidf.vectors(docs, "_terms"), "ReviewID")
 
 
-def lda_document_topics_job(spark: SparkSession, root: str) -> DataFrame:
-    """Each review's mixture over the five topics of the fitted (and saved) topic model."""
-    path = work_path(spark, "topic-model")
-    fit_topic_model(spark, root, path)
-    return lda_document_topics(spark, root, path)
+def lda_document_topics_job(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Each review's mixture over the topics of the model that ``lda_topics_job`` saved at ``model_path``.
+
+    Without a path the same model is fitted and saved first.
+    """
+    if not model_path:
+        model_path = work_path(spark, "topic-model")
+        fit_topic_model(spark, root, model_path)
+    return lda_document_topics(spark, root, model_path)
 
 
 def review_cluster_scoring(spark: SparkSession, root: str, model_path: str,
@@ -185,10 +191,10 @@ def review_cluster_scoring_job(spark: SparkSession, root: str) -> DataFrame:
     return review_cluster_scoring(spark, root, path)
 
 
-def segment_profiles_job(spark: SparkSession, root: str) -> DataFrame:
+def segment_profiles_job(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Size, ratings, sentiment and most characteristic terms of each review cluster."""
     t = Tables(spark, root)
-    assigned, model, vectors = review_clusters(t)
+    assigned, model, vectors = review_clusters(t, model_path)
     members = assigned.select("ReviewID", "Cluster")
     scored = scored_reviews(t).select("ReviewID", "OrderItemID", "Ratings", "compound")
     stats = members.join(scored, "ReviewID").groupBy("Cluster").agg(

@@ -191,13 +191,13 @@ def test_scoring_uses_saved_model(spark, small_root, tmp_path):
             assert 0 <= r.Cluster < len(model.centres)
 
 
-def test_joined_word_table_gives_same_text(spark, root):
-    from basketflow.functions.text import with_clean_text
+def test_large_word_table_gives_same_text(spark, root):
     t = Tables(spark, root)
-    inline = with_clean_text(t.product_reviews, "Reviews", "c", t.word_forms, "ReviewID")
-    joined = with_clean_text(t.product_reviews, "Reviews", "c", t.word_forms, "ReviewID", inline_limit=10)
-    a = {r.ReviewID: r.c for r in inline.select("ReviewID", "c").collect()}
-    b = {r.ReviewID: r.c for r in joined.select("ReviewID", "c").collect()}
+    # Made-up forms that occur in no review.
+    more = spark.range(150_000).select(F.concat(F.lit("zz"), "id").alias("form"), F.lit("zz").alias("lemma"), F.lit(False).alias("stop"))
+    large = t.word_forms.select("form", "lemma", "stop").unionByName(more)
+    a, b = ({r.ReviewID: r.c for r in t.product_reviews.select("ReviewID", clean_text("Reviews", WordLists.from_table(w)).alias("c")).collect()}
+            for w in (t.word_forms, large))
     assert a == b
 
 
