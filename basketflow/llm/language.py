@@ -1,11 +1,10 @@
 """Log-probabilities of texts from a log-bilinear neural language model.
 
-Words have two vectors, one as context and one as target.  The score of a word after
-another is the product of their vectors plus the word's bias.  Training is
-noise-contrastive: the model learns to tell real successors from words
-drawn by frequency, which needs no sum over the vocabulary.  For scoring, one
-batched matrix product gives the scores of all pairs, and each row is
-normalised to a probability distribution.
+Words are the leaves of a Huffman tree.  The word after another is found by walking down the
+tree; at each node, the product of the node's vector and the vector of the word before,
+plus the node's bias, gives the odds of the two branches.  So the probabilities of all words
+add up to one without a sum over the vocabulary, and a word costs as many steps as
+its code has bits.
 
 The vectors cover the most frequent words; all other words share one entry
 and divide its probability by their own counts, which are joined from the counts of the
@@ -30,9 +29,13 @@ from basketflow.llm.rows import SLICE, add_columns, fold
 WORDS, WIDTH = 4096, 24
 #: The most frequent words, whose counts every task has; the counts of others are joined.
 COMMON = 200_000
-#: Shares of the training data that are trained on side by side, and rounds after each of which their models are averaged.
-SHARES, ROUNDS = 8, 3
-STEPS, BATCH, NOISE = 200, 4096, 256
+#: Word pairs in a share of the training data, which one task learns from.
+SHARE = 2 ** 23
+#: Passes over all pairs; after each, the vectors that the shares have learned are averaged.
+PASSES = 2
+#: Pairs of a step, and the occurrences that a pair stands for in one step at most.
+BATCH, PIECE = 4096, 16
+RATE = 0.2
 #: Counts and hashes a task holds before it passes them on.
 HELD = 300_000
 REMEMBERED = 150_000
@@ -82,9 +85,60 @@ def counted(documents: DataFrame, codes) -> DataFrame:
     return documents.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
+class Tree:
+    """A Huffman tree over entries with the given counts, as a canonical code: longer codes are further right."""
+
+    def __init__(self, counts: np.ndarray) -> None:
+        size = len(counts)
+        order = np.argsort(counts, kind="stable")
+        weight, parent = counts[order].tolist() + [0] * (size - 1), [0] * (2 * size - 1)
+        leaf, inner = 0, size
+        for new in range(size, 2 * size - 1):
+            for _ in range(2):
+                if leaf < size and (inner == new or weight[leaf] <= weight[inner]):
+                    at, leaf = leaf, leaf + 1
+                else:
+                    at, inner = inner, inner + 1
+                weight[new] += weight[at]
+                parent[at] = new
+        depth = [0] * (2 * size - 1)
+        for at in range(2 * size - 3, -1, -1):
+            depth[at] = depth[parent[at]] + 1
+        self.length = np.zeros(size, np.int64)
+        self.length[order] = depth[:size]
+        self.bits = int(self.length.max())
+        # Codes are padded to the same number of bits, so that they sort as the leaves stand.
+        order = np.argsort(self.length, kind="stable")
+        room = 1 << (self.bits - self.length[order])
+        self.code = np.zeros(size, np.int64)
+        self.code[order] = np.cumsum(room) - room
+        # Inner nodes are numbered level by level; at each level they stand right of the leaves.
+        self.first, nodes = [], 0
+        for level in range(self.bits):
+            least = int(self.code[self.length > level].min()) >> (self.bits - level)
+            self.first.append(nodes - least)
+            nodes += (1 << level) - least
+
+    def step(self, codes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes at ``level`` on the way to leaves with these codes, and whether the way goes right there."""
+        return self.first[level] + (codes >> (self.bits - level)), codes >> (self.bits - level - 1) & 1
+
+    def odds(self, counts: np.ndarray) -> np.ndarray:
+        """Log-odds of going right at each node by the counts alone."""
+        sums = np.zeros((2, max(0, len(counts) - 1)))
+        for level in range(self.bits):
+            on = self.length > level
+            node, right = self.step(self.code[on], level)
+            np.add.at(sums, (right, node), counts[on])
+        return np.log(sums[1] / sums[0])
+
+
 @dataclass
 class LanguageModel:
-    """Counts of the common words, and vectors of the most frequent ones (sorted by key; the last entry stands for all others)."""
+    """Counts of the common words, and vectors of the most frequent ones (sorted by key; the last entry stands for all others).
+
+    ``vectors`` has a row for each entry as context, then one for each node of the tree; the last column is the node's bias.
+    """
 
     keys: np.ndarray
     counts: np.ndarray
@@ -92,16 +146,30 @@ class LanguageModel:
     distinct: int
     own: np.ndarray
     own_total: int
-    context: np.ndarray
-    target: np.ndarray
-    bias: np.ndarray
+    tree: Tree
+    vectors: np.ndarray
+
+    def after(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """log10 P(target | context before it) of pairs of entries."""
+        size = len(self.own) + 1
+        order = np.argsort(self.tree.code[target])
+        context, target = context[order], target[order]
+        code, length, x = self.tree.code[target], self.tree.length[target], self.vectors[context, :WIDTH]
+        found = np.zeros(len(order), np.float32)
+        for level in range(self.tree.bits):
+            start = np.searchsorted(length, level, side="right")
+            node, right = self.tree.step(code[start:], level)
+            y = self.vectors[size + node]
+            s = np.einsum("ij,ij->i", x[start:], y[:, :WIDTH]) + y[:, WIDTH]
+            found[start:] -= np.logaddexp(0, np.where(right, -s, s))
+        out = np.empty_like(found)
+        out[order] = found / np.float32(np.log(10))
+        return out
 
     def table(self) -> np.ndarray:
-        """log10 P(word | word before it) of all pairs."""
-        scores = self.context @ self.target.T + self.bias
-        top = scores.max(axis=1, keepdims=True)
-        scores -= top + np.log(np.exp(scores - top).sum(axis=1, keepdims=True))
-        return (scores / np.log(10)).astype(np.float32)
+        """log10 P(word | word before it) of all pairs, for small vocabularies."""
+        entry = np.arange(len(self.own) + 1)
+        return np.stack([self.after(np.full_like(entry, h), entry) for h in entry])
 
     def base(self, counts: np.ndarray) -> np.ndarray:
         """log10 of the smoothed frequency."""
@@ -118,43 +186,69 @@ def entries(keys: np.ndarray, own: np.ndarray) -> np.ndarray:
     return np.where(own[at] == keys, at, len(own)) if len(own) else np.zeros(len(keys), int)
 
 
-def contrast(context: np.ndarray, target: np.ndarray, bias: np.ndarray, codes: np.ndarray, counts: np.ndarray,
-             noise: np.ndarray, done: int) -> None:
-    """Noise-contrastive steps (Adagrad, in place) on pairs drawn by their counts; a batch shares its noise words.
+def adapt(values: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    """An Adagrad step on some rows, in place."""
+    squares[rows] += gradient * gradient
+    values[rows] += rate * gradient / np.sqrt(squares[rows])
 
-    The steps get smaller towards the end of the last round; ``done`` rounds have gone before.
+
+def learn(vectors: np.ndarray, tree: Tree, context: np.ndarray, target: np.ndarray, n: np.ndarray, seed: tuple[int, int], done: int) -> np.ndarray:
+    """One pass over pairs that occur ``n`` times, in random order; changes ``vectors`` in place.
+
+    Returns how many occurrences each row has learned from.  Frequent pairs come in several pieces.  The
+    steps get smaller towards the end of the last pass; ``done`` passes have gone before.
+    """
+    size = len(tree.code)
+    squares, seen = np.ones_like(vectors), np.zeros(len(vectors))
+    pieces = -(-n // PIECE)
+    order = np.random.default_rng(seed).permutation(np.repeat(np.arange(len(n), dtype=np.int32), pieces))
+    weights = (n / pieces).astype(np.float32)
+    for begin in range(0, len(order), BATCH):
+        rate = RATE * (1 - (done + begin / len(order)) / PASSES)
+        picked = order[begin:begin + BATCH]
+        # In the order of the leaves, pairs that share a node are neighbours, and those with longer codes come last.
+        picked = picked[np.argsort(tree.code[target[picked]])]
+        h, w, times = context[picked], target[picked], weights[picked]
+        code, length, x = tree.code[w], tree.length[w], vectors[h]
+        x[:, WIDTH] = 1
+        moved = np.zeros_like(x)
+        for level in range(int(length[-1])):
+            start = np.searchsorted(length, level, side="right")
+            node, right = tree.step(code[start:], level)
+            runs = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
+            y, part = vectors[size + node], x[start:]
+            error = times[start:] * (right - 1 / (1 + np.exp(-np.einsum("ij,ij->i", part, y)))).astype(np.float32)
+            moved[start:] += error[:, None] * y
+            rows = size + node[runs]
+            adapt(vectors, squares, rows, np.add.reduceat(error[:, None] * part, runs), rate)
+            seen[rows] += np.add.reduceat(times[start:], runs)
+        moved[:, WIDTH] = 0
+        by = np.argsort(h)
+        runs = np.flatnonzero(np.append(True, h[by][1:] != h[by][:-1]))
+        adapt(vectors, squares, h[by][runs], np.add.reduceat(moved[by], runs), rate)
+        seen[h[by][runs]] += np.add.reduceat(times[by], runs)
+    return seen
+
+
+def dealt(pairs: DataFrame, total: int) -> DataFrame:
+    """(share, key, n): the counted ``pairs`` in shares of about ``SHARE`` occurrences, each a partition of its own.
+
+    Frequent pairs are spread over the shares, so that all see about the same distribution.
     """
-    draw = np.random.default_rng(done)
-    size = len(bias)
-    heap, sums = np.cumsum(counts), [np.full(a.shape, 0.1, np.float32) for a in (context, target, bias)]
-    cumulated = np.cumsum(noise)
-    level = np.log(noise * NOISE).astype(np.float32)
-    for step in range(STEPS):
-        rate = 0.1 * (1 - (done + step / STEPS) / ROUNDS)
-        picked = codes[np.searchsorted(heap, draw.random(BATCH) * heap[-1], side="right")]
-        h, w = picked // size, picked % size
-        k = np.minimum(np.searchsorted(cumulated, draw.random(NOISE) * cumulated[-1], side="right"), size - 1)
-        x, y, z = context[h], target[w], target[k]
-        real = 1 / (1 + np.exp(np.einsum("ij,ij->i", x, y) + bias[w] - level[w]))
-        fake = -1 / (1 + np.exp(-(x @ z.T + bias[k] - level[k])))
-        gradients = (np.zeros_like(context), np.zeros_like(target), np.zeros_like(bias))
-        np.add.at(gradients[0], h, real[:, None] * y + fake @ z)
-        np.add.at(gradients[1], w, real[:, None] * x)
-        np.add.at(gradients[1], k, fake.T @ x)
-        np.add.at(gradients[2], w, real)
-        np.add.at(gradients[2], k, fake.sum(axis=0))
-        for a, g, s in zip((context, target, bias), gradients, sums, strict=True):
-            g /= BATCH ** 0.5
-            s += g * g
-            a += rate * g / np.sqrt(s)
+    shares = max(1, -(-total // SHARE))
+    parts = F.least(F.ceil(F.col("n") / PIECE), F.lit(shares))
+    return (pairs.select("key", "n", parts.alias("parts"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
+            .select(F.pmod(F.xxhash64("key") + F.col("part"), F.lit(shares)).cast("int").alias("share"), "key",
+                    (F.floor(F.col("n") / F.col("parts")) + (F.col("part") < F.col("n") % F.col("parts")).cast("long")).alias("n"))
+            .repartitionById(shares, "share").sortWithinPartitions("key"))
 
 
 def train(documents: DataFrame) -> tuple[LanguageModel, DataFrame]:
     """Fit on all ``documents``; also returns the counts (key, n) of all their words.
 
-    Words and pairs of neighbouring entries are counted by Spark over the whole corpus.  The pairs are dealt into a
-    fixed number of shares; each round, every share trains the current vectors on its
-    own and the results are averaged.
+    Words and pairs of neighbouring entries are counted by Spark over the whole corpus.  The pairs are dealt into
+    shares of a fixed size.  In each pass, every share trains the current vectors on all
+    its pairs, and each vector becomes the mean of what the shares that met it have learned.
     """
     words = saved(counted(documents, tokens))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -166,38 +260,36 @@ def train(documents: DataFrame) -> tuple[LanguageModel, DataFrame]:
     keys, counts = keys[order], counts[order]
     own_counts = counts[np.searchsorted(keys, own)] if len(own) else np.zeros(0, int)
     size = len(own) + 1
-    noise = np.append(own_counts, max(1, total - own_counts.sum())) / max(1, total)
+    entry_counts = np.append(own_counts, max(1, total - own_counts.sum()))
 
     def pairs(text: str | None) -> np.ndarray:
         at = entries(np.append(END, tokens(text)), own)
         return at[:-1] * size + at[1:]
 
-    seed = np.random.default_rng(1)
-    context = seed.normal(0, 0.1, (size, WIDTH)).astype(np.float32)
-    target = seed.normal(0, 0.1, (size, WIDTH)).astype(np.float32)
-    bias = np.log(noise).astype(np.float32)
-    # Every share gets its part of each pair's count, so that all see the same distribution.
-    part = F.floor(F.col("n") / SHARES) + (F.pmod(F.xxhash64("key") + F.col("share"), F.lit(SHARES)) < F.col("n") % SHARES).cast("long")
-    followed = saved(counted(documents, pairs).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
-                     .select("share", "key", part.alias("n")).where("n > 0")
-                     .repartition(SHARES, "share").sortWithinPartitions("share", "key"))
-    for step in range(ROUNDS if total else 0):
-        model = documents.sparkSession.sparkContext.broadcast((context, target, bias))
-
-        def learn(batches: Iterator[pa.RecordBatch], model=model, step=step) -> Iterator[pa.RecordBatch]:
-            rows = [(b.column("key").to_numpy(), b.column("n").to_numpy()) for b in batches if b.num_rows]
+    tree = Tree(entry_counts)
+    vectors = np.zeros((2 * size - 1, WIDTH + 1), np.float32)
+    vectors[:size, :WIDTH] = np.random.default_rng(1).normal(0, 0.1, (size, WIDTH))
+    vectors[size:, WIDTH] = tree.odds(entry_counts)
+    names = [f"v{i}" for i in range(WIDTH + 1)]
+    followed = saved(dealt(counted(documents, pairs), total)) if total else None
+    for done in range(PASSES if total else 0):
+        current = documents.sparkSession.sparkContext.broadcast((vectors, tree))
+
+        def run(batches: Iterator[pa.RecordBatch], current=current, done=done) -> Iterator[pa.RecordBatch]:
+            rows = [[b.column(c).to_numpy() for c in ("share", "key", "n")] for b in batches if b.num_rows]
             if rows:
-                codes, n = (np.concatenate(c) for c in zip(*rows, strict=True))
-                parts = [a.copy() for a in model.value]
-                contrast(*parts, codes, n, noise, step)
-                yield pa.RecordBatch.from_arrays([pa.array([int(n.sum())]), pa.array([b"".join(a.tobytes() for a in parts)], pa.binary())], ["n", "model"])
+                share, codes, n = (np.concatenate(c) for c in zip(*rows, strict=True))
+                mine = current.value[0].copy()
+                seen = learn(mine, current.value[1], codes // size, codes % size, n, (done, int(share[0])), done)
+                met = np.flatnonzero(seen)
+                yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(seen[met]), *(pa.array(c) for c in mine[met].T)], ["row", "n", *names])
 
-        learned = followed.mapInArrow(learn, "n long, model binary").collect()
-        learned.sort(key=lambda r: (r.n, bytes(r.model[:64])))
-        mean = sum(np.frombuffer(r.model, np.float32) * (r.n / total) for r in learned).astype(np.float32)
-        mean /= sum(r.n for r in learned) / total
-        context, target, bias = mean[:size * WIDTH].reshape(size, WIDTH), mean[size * WIDTH:-size].reshape(size, WIDTH), mean[-size:]
-    return LanguageModel(keys, counts, int(total), int(distinct), own, int(own_counts.sum()), context, target, bias), words
+        learned = followed.mapInArrow(run, "row long, n double, " + ", ".join(f"{c} float" for c in names))
+        mean = [(F.sum(F.col(c) * F.col("n")) / F.sum("n")).cast("float").alias(c) for c in names]
+        means = learned.groupBy("row").agg(*mean).toArrow()
+        vectors = vectors.copy()
+        vectors[means["row"].to_numpy()] = np.stack([means[c].to_numpy() for c in names], axis=1)
+    return LanguageModel(keys, counts, int(total), int(distinct), own, int(own_counts.sum()), tree, vectors), words
 
 
 def score(documents: DataFrame, model: LanguageModel, words: DataFrame) -> DataFrame:
@@ -207,21 +299,21 @@ def score(documents: DataFrame, model: LanguageModel, words: DataFrame) -> DataF
     model.  Null and empty texts consist of their end alone.  Repeated rows are scored each.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    tables: dict[str, np.ndarray] = {}
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         m = shared.value
-        if not tables:
-            tables["log"] = m.table()
-        table, none = tables["log"], len(m.own)
-        out = []
-        for text in batch.column("text").to_pylist():
-            keys = tokens(text)
-            at = entries(np.append(END, keys), m.own)
+        none, out = len(m.own), []
+        words = [tokens(text) for text in batch.column("text").to_pylist()]
+        found = [entries(np.append(END, keys), m.own) for keys in words]
+        # Each distinct pair is scored once for all texts of the slice.
+        pairs, places = np.unique(np.concatenate([at[:-1] * (none + 1) + at[1:] for at in found]), return_inverse=True)
+        logs = m.after(pairs // (none + 1), pairs % (none + 1))[places]
+        ends = np.cumsum([len(keys) for keys in words])
+        for keys, at, end in zip(words, found, ends, strict=True):
             place = entries(keys, m.keys)
             common = place < len(m.keys)
             n = m.counts[place[common]]
-            value = float(table[at[:-1], at[1:]].sum(dtype=float)) + float(m.shared(n[at[1:][common] == none]).sum())
+            value = float(logs[end - len(keys):end].sum(dtype=float)) + float(m.shared(n[at[1:][common] == none]).sum())
             rare = [{"key": k, "n": c} for k, c in Counter(keys[~common].tolist()).items()]
             out.append((len(keys), int(common.sum()), float(m.base(n).sum()), value, rare))
         columns = list(zip(*out, strict=True))

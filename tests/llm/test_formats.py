@@ -88,3 +88,16 @@ def test_language_model(spark, root):
     assert len(rows) == documents.count() and all(r.n_known == r.n_tokens and r.score < 0 for r in rows)
     model, words = language.train(documents.limit(0))
     assert language.score(documents.select("doc_id", "text"), model, words).where("n_known = 0").count() == documents.count()
+
+
+def test_language_model_learns_from_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(language, "SHARE", 1000)
+    pairs = spark.range(500).selectExpr("id key", "1 + id * id % 97 n")
+    total = pairs.agg(F.sum("n")).first()[0]
+    rows = language.dealt(pairs, total).withColumn("task", F.spark_partition_id())
+    shares = rows.groupBy("share").agg(F.countDistinct("task").alias("tasks"), F.min("task").alias("task"), F.sum("n").alias("n")).collect()
+    assert len(shares) == len({r.task for r in shares}) == -(-total // 1000) and {r.tasks for r in shares} == {1}
+    assert sum(r.n for r in shares) == total and max(r.n for r in shares) < 1500
+    tree = language.Tree(np.array([5, 3, 2]))
+    seen = language.learn(np.zeros((5, language.WIDTH + 1), np.float32), tree, np.array([0, 1, 2]), np.array([1, 2, 0]), np.array([7, 40, 1]), (0, 0), 0)
+    assert np.allclose(seen[:3], [7, 40, 1]) and np.isclose(seen[3:].max(), 48)  # all occurrences pass the root
