@@ -6,7 +6,7 @@ plus the node's bias, gives the odds of the two branches.  So the probabilities
 add up to one without a sum over the vocabulary, and a word costs as many steps as
 its code has bits.
 
-The vectors cover the most frequent words; all other words share one entry
+Every word above a fixed count has vectors, so the vocabulary grows with the corpus.  Rarer words share one entry
 and divide its probability by their own counts, which are joined from the counts of the
 whole corpus.
 """
@@ -25,9 +25,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from basketflow.llm.components import saved
 from basketflow.llm.rows import SLICE, add_columns, fold
 
-#: Words with vectors of their own, and the size of the vectors.
-WORDS, WIDTH = 4096, 24
-#: The most frequent words, whose counts every task has; the counts of others are joined.
+#: Every word that occurs so often has vectors of its own, and so have the most frequent words of a small corpus.
+OFTEN, WORDS = 50, 4096
+#: Size of the vectors.
+WIDTH = 24
+#: The most frequent words, whose counts every task has along with those of all words with vectors; the counts of others are joined.
 COMMON = 200_000
 #: Word pairs in a share of the training data, which one task learns from.
 SHARE = 2 ** 23
@@ -251,10 +253,10 @@ def train(documents: DataFrame) -> tuple[LanguageModel, DataFrame]:
     its pairs, and each vector becomes the mean of what the shares that met it have learned.
     """
     words = saved(counted(documents, tokens))
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = words.orderBy(F.desc("n"), "key").limit(COMMON).toArrow()
+    total, distinct, often = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") >= OFTEN)).first()
+    common = words.orderBy(F.desc("n"), "key").limit(max(COMMON, often)).toArrow()
     keys, counts = common["key"].to_numpy(), common["n"].to_numpy()
-    frequent = np.argsort(-counts, kind="stable")[:WORDS]
+    frequent = np.argsort(-counts, kind="stable")[:max(WORDS, often)]
     own = np.sort(keys[frequent])
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]

@@ -2,6 +2,7 @@ import hashlib
 import random
 import re
 import uuid
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -101,3 +102,14 @@ def test_language_model_learns_from_every_pair(spark, monkeypatch):
     tree = language.Tree(np.array([5, 3, 2]))
     seen = language.learn(np.zeros((5, language.WIDTH + 1), np.float32), tree, np.array([0, 1, 2]), np.array([1, 2, 0]), np.array([7, 40, 1]), (0, 0), 0)
     assert np.allclose(seen[:3], [7, 40, 1]) and np.isclose(seen[3:].max(), 48)  # all occurrences pass the root
+
+
+def test_language_model_vocabulary_grows(spark, monkeypatch):
+    monkeypatch.setattr(language, "WORDS", 5)
+    monkeypatch.setattr(language, "COMMON", 10)
+    # Made-up texts: after each of 40 words always comes the same other one.
+    texts = [(" ".join(f"a{i} b{i}" for i in range(k % 7, 40)),) for k in range(language.OFTEN * 2)]
+    model, words = language.train(spark.createDataFrame(texts, "text string"))
+    often = [w for w, n in Counter(" ".join(t for t, in texts).split()).items() if n >= language.OFTEN]
+    assert len(model.own) == len(often) + 1 > 60  # with the end of the text
+    assert np.allclose((10 ** model.table().astype(float)).sum(axis=1), 1, atol=1e-4)
