@@ -34,8 +34,7 @@ THRESHOLD = 0.7
 STEMS = (4, 5, 6)
 SHORTEST = 4
 
-#: Separators of words besides white space.
-JOINTS = "\"'`([{</_-*#.,"
+#: Words are runs of letters, whatever signs stand around them.
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -50,16 +49,8 @@ def head(feature: str) -> str:
 
 
 def words(text: str) -> set[str]:
-    """The distinct words of ``text`` in lower case, perhaps with other signs behind their letters."""
-    text = text.lower()
-    for sign in JOINTS:
-        text = text.replace(sign, " ")
-    return set(text.split())
-
-
-def word_features(word: str) -> list[str]:
-    found = LETTERS.match(word)
-    return features(found[0]) if found else []
+    """The distinct words of ``text`` in lower case."""
+    return set(LETTERS.findall(text.lower()))
 
 
 @dataclass
@@ -76,7 +67,7 @@ class ToxicModel:
         """The features of ``text`` that have a weight."""
         heads, weights = self.heads, self.weights
         near = [w for w in words(text) if w[:SHORTEST] in heads]
-        return {f for w in near for f in word_features(w) if f in weights}
+        return {f for w in near for f in features(w) if f in weights}
 
     def score(self, text: str) -> float:
         x = self.bias + sum(self.weights[f] for f in sorted(self.hits(text)))
@@ -86,7 +77,7 @@ class ToxicModel:
 def telling(toxic: list[str], unlabelled: list[str], most: int) -> list[str]:
     """Features of at least three toxic texts, three times as frequent there as in
     unlabelled text and more frequent than chance explains (five standard deviations)."""
-    p = Counter(f for text in toxic for f in {f for w in words(text) for f in word_features(w)})
+    p = Counter(f for text in toxic for f in {f for w in words(text) for f in features(w)})
     p = {f: c for f, c in p.items() if c >= 3}
     any_of = ToxicModel(p, 0)
     u = Counter(f for text in unlabelled for f in any_of.hits(text))
