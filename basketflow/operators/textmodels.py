@@ -26,7 +26,9 @@ VOCABULARY_SIZE = 1000
 CLUSTERS = 5
 RESTART_SEEDS = list(range(42, 52))
 KMEANS_MAX_ROUNDS = 300
-KMEANS_PARTITIONS = 8
+#: Rows of one task while a model is fitted; small tables still get a few tasks.
+FITTED_ROWS = 20_000
+FEWEST_TASKS = 8
 TOPICS = 5
 TOPIC_TERMS = 10
 
@@ -130,18 +132,25 @@ class ClusterModel:
                 .drop("_d"))
 
 
+def dealt_by_id(vectors: DataFrame, id_col: str, features: str = "features") -> DataFrame:
+    """``id_col`` and ``features`` in an order and in partitions that depend on the rows alone.
+
+    Fitting draws random numbers per partition, so the same rows must lie in the
+    same places for the same model, whatever the cluster and its settings.
+    """
+    partitions = max(FEWEST_TASKS, -(-vectors.count() // FITTED_ROWS))
+    return vectors.select(id_col, features).repartition(partitions, id_col).sortWithinPartitions(id_col)
+
+
 def fit_kmeans(vectors: DataFrame, id_col: str, k: int = CLUSTERS, seeds=RESTART_SEEDS,
-               max_rounds: int = KMEANS_MAX_ROUNDS, features: str = "features", partitions: int = KMEANS_PARTITIONS):
+               max_rounds: int = KMEANS_MAX_ROUNDS, features: str = "features"):
     """Best of several k-means runs (least total squared distance).
 
     Each run iterates until no centre moves (tol 0) or ``max_rounds``.
     Clusters are renumbered from 0 by size descending, ties by the lowest
-    member id.  The sampling of first centres depends on how rows are dealt, so
-    they are dealt by id to a given number of ``partitions`` (more for larger
-    inputs), whatever the cluster.  Returns (assignments with ``Cluster``, centres in that order).
+    member id.  Returns (assignments with ``Cluster``, centres in that order).
     """
-    data = (vectors.select(id_col, features).repartition(partitions, id_col).sortWithinPartitions(id_col)
-            ).persist(StorageLevel.MEMORY_AND_DISK)
+    data = dealt_by_id(vectors, id_col, features).persist(StorageLevel.MEMORY_AND_DISK)
 
     def run(seed: int):
         model = KMeans(k=k, seed=seed, maxIter=max_rounds, tol=0.0, featuresCol=features,
@@ -167,13 +176,16 @@ def fit_kmeans(vectors: DataFrame, id_col: str, k: int = CLUSTERS, seeds=RESTART
     return out, ordered_centres
 
 
-def fit_lda(vectors: DataFrame, k: int = TOPICS, seed: int = 42, passes: int = 10, features: str = "features"):
+def fit_lda(vectors: DataFrame, id_col: str, k: int = TOPICS, seed: int = 42, passes: int = 10, features: str = "features"):
     """LDA with k topics, symmetric priors 1/k and ``passes`` full passes (online optimizer,
     whole corpus per step)."""
     lda = LDA(k=k, seed=seed, maxIter=passes, optimizer="online", subsamplingRate=1.0, learningOffset=1.0,
               optimizeDocConcentration=False, docConcentration=[1.0 / k], topicConcentration=1.0 / k,
               featuresCol=features, topicDistributionCol="_topics")
-    return lda.fit(vectors.select(features))
+    data = dealt_by_id(vectors, id_col, features).persist(StorageLevel.MEMORY_AND_DISK)
+    model = lda.fit(data)
+    data.unpersist()
+    return model
 
 
 def topic_terms(model, vocabulary: list[str], n: int = TOPIC_TERMS) -> DataFrame:

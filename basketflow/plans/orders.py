@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from basketflow.operators import events as event_ops
 from basketflow.operators import orders as ops
+from basketflow.operators.baskets import products_bought_together
+from basketflow.operators.buyers import buyer_segments
 from basketflow.session import shared_root
 from basketflow.sources.files import ensure_separate
 from basketflow.sources.tables import Tables
@@ -288,6 +290,30 @@ def column_bounds_job(spark: SparkSession, root: str) -> DataFrame:
         payments.agg(F.min("TransactionDate")).scalar().alias("first_payment_date"),
         payments.agg(F.max("TransactionDate")).scalar().alias("last_payment_date"))
 
+
+def products_bought_together_job(spark: SparkSession, root: str) -> DataFrame:
+    """Products bought in the same order, and how much more often than by chance."""
+    return products_bought_together(Tables(spark, root).order_items)
+
+
+def buyer_segments_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ordering customers in five segments by frequency, spend, recency and activity."""
+    t = Tables(spark, root)
+    return buyer_segments(t.order_headers, t.behavior_events)
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = r"""
+WITH b AS (SELECT DISTINCT OrderID, ProductID FROM order_items),
+s AS (SELECT ProductID, count(*) AS n FROM b GROUP BY 1),
+p AS (
+  SELECT x.ProductID AS ProductA, y.ProductID AS ProductB, count(*) AS orders_both
+  FROM b x JOIN b y ON x.OrderID = y.OrderID AND x.ProductID < y.ProductID GROUP BY ALL
+)
+SELECT ProductA, ProductB, orders_both, a.n AS orders_a, b.n AS orders_b,
+  orders_both * (SELECT count(DISTINCT OrderID) FROM order_items) / (a.n::DOUBLE * b.n) AS lift
+FROM p JOIN s a ON a.ProductID = ProductA JOIN s b ON b.ProductID = ProductB
+"""
+
 ORDERS_WITHOUT_PAYMENT_SQL = r"""
 SELECT * FROM order_headers h WHERE NOT EXISTS (SELECT 1 FROM payments p WHERE p.OrderID = h.OrderID)
 """

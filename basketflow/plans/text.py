@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ SCORING_CUTOFF = "2024-10-01 00:00:00"
 def cleaned_reviews(t: Tables) -> DataFrame:
     """product_reviews with CleanedReviews."""
     words = WordLists.from_table(t.word_forms)
-    return t.product_reviews.repartition("ReviewID").withColumn("CleanedReviews", clean_text("Reviews", words))
+    return t.product_reviews.withColumn("CleanedReviews", clean_text("Reviews", words))
 
 
 def review_documents(reviews: DataFrame) -> DataFrame:
@@ -112,11 +113,15 @@ def kmeans_clusters_job(spark: SparkSession, root: str, model_path: str | None =
 def fit_topic_model(spark: SparkSession, root: str, model_path: str):
     """Fit the five-topic LDA model on the review TF-IDF matrix and save it with its vocabulary."""
     vectors, tfidf = review_vectors(Tables(spark, root))
-    lda = tm.fit_lda(vectors)
+    lda = tm.fit_lda(vectors, "ReviewID")
+    save_topic_model(spark, lda, tfidf, model_path)
+    return lda, tfidf, vectors
+
+
+def save_topic_model(spark: SparkSession, lda, tfidf: tm.TfidfModel, model_path: str) -> None:
     lda.write().save(f"{model_path}/lda")
     spark.createDataFrame([(tfidf.to_json(),)], "model string").coalesce(1).write.mode("errorifexists").text(
         f"{model_path}/tfidf")
-    return lda, tfidf, vectors
 
 
 def load_topic_model(spark: SparkSession, model_path: str):
@@ -208,3 +213,39 @@ def segment_profiles_job(spark: SparkSession, root: str, model_path: str | None
             .select("Cluster", "reviews", "lines", "mean_rating", "mean_compound",
                     F.coalesce(F.col("top_terms"), F.array().cast("array<string>")).alias("top_terms")))
 
+
+def fit_review_models(spark: SparkSession, root: str, model_path: str) -> None:
+    """Fit vocabulary, clusters and topics over all reviews, each once, and save them below ``model_path``.
+
+    The parts lie where the reports look for them: ``clusters`` serves
+    ``model_path`` of the cluster reports, ``topics`` that of the topic reports.
+    """
+    vectors, tfidf = review_vectors(Tables(spark, root))
+    _, centres = tm.fit_kmeans(vectors, "ReviewID")
+    tm.ClusterModel(tfidf, centres).save(spark, f"{model_path}/clusters")
+    save_topic_model(spark, tm.fit_lda(vectors, "ReviewID"), tfidf, f"{model_path}/topics")
+
+
+def labelled_reviews(spark: SparkSession, root: str, model_path: str) -> DataFrame:
+    """Every review with its cluster, leading topic and that topic's share, by the models saved at ``model_path``.
+
+    Reviews without text have no labels, and those without a term of the vocabulary no topic.
+    Of topics with equal shares the lower number leads.
+    """
+    clusters = tm.ClusterModel.load(spark, f"{model_path}/clusters")
+    lda, _ = load_topic_model(spark, f"{model_path}/topics")
+    # Both models were fitted on one vocabulary, so one set of vectors serves both.
+    docs = cleaned_reviews(Tables(spark, root)).withColumn("_terms", F.coalesce(terms("CleanedReviews"), F.array().cast("array<string>")))
+    scored = lda.transform(clusters.assign(clusters.tfidf.vectors(docs, "_terms")))
+    shares, has_text = vector_to_array("_topics"), F.col("CleanedReviews").isNotNull()
+    known = has_text & F.exists(tm.entries("features"), lambda e: e["value"] != 0)
+    return scored.select("ReviewID", "OrderItemID", F.when(has_text, F.col("Cluster")).alias("Cluster"),
+                         F.when(known, F.array_position(shares, F.array_max(shares)) - 1).cast("int").alias("topic"),
+                         F.when(known, F.array_max(shares)).alias("topic_share"))
+
+
+def review_models_job(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Fit all review models, save them (to ``model_path`` or a fresh shared folder) and label every review from them."""
+    model_path = model_path or work_path(spark, "review-models")
+    fit_review_models(spark, root, model_path)
+    return labelled_reviews(spark, root, model_path)

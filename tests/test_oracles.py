@@ -37,6 +37,9 @@ CASES = [
     (tracking.tracking_status_conflicts_job, tracking.TRACKING_STATUS_CONFLICTS_SQL),
     (tracking.delivery_durations_job, tracking.DELIVERY_DURATIONS_SQL),
     (tracking.reconcile_tracking_job, tracking.RECONCILE_TRACKING_SQL),
+    (events.shopping_sessions_job, events.SHOPPING_SESSIONS_SQL),
+    (events.purchase_log_reconciliation_job, events.PURCHASE_LOG_RECONCILIATION_SQL),
+    (orders.products_bought_together_job, orders.PRODUCTS_BOUGHT_TOGETHER_SQL),
 ]
 
 
