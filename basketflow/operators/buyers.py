@@ -38,8 +38,6 @@ def buyer_segments(headers: DataFrame, events: DataFrame) -> DataFrame:
         deviation = spread[f"{measure}_deviation"]
         return (F.col(measure) - spread[f"{measure}_mean"]) / deviation if deviation and deviation > 1e-12 else F.lit(0.0)
 
-    if spread["orders_mean"] is None:
-        return measures.withColumn("Cluster", F.lit(None).cast("int"))
     vectors = logs.select("CustomerID", array_to_vector(F.array(*[scaled(m) for m in MEASURES])).alias("features"))
     assigned, _ = fit_kmeans(vectors, "CustomerID")
     return measures.join(assigned, "CustomerID")

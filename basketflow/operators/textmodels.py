@@ -13,6 +13,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, LDA
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
@@ -152,25 +153,30 @@ def fit_kmeans(vectors: DataFrame, id_col: str, k: int = CLUSTERS, seeds=RESTART
     """
     data = dealt_by_id(vectors, id_col, features).persist(StorageLevel.MEMORY_AND_DISK)
 
+    few = sorted({tuple(r[features].toArray().tolist()) for r in data.select(features).distinct().limit(k).collect()})
+
     def run(seed: int):
         model = KMeans(k=k, seed=seed, maxIter=max_rounds, tol=0.0, featuresCol=features,
                        predictionCol="_raw_cluster").fit(data)
         return model.summary.trainingCost, seed, model
 
-    # The restarts are independent; submitting them from several driver threads
-    # lets Spark run their (often small) iteration jobs side by side.
-    with ThreadPoolExecutor(max_workers=len(seeds)) as pool:
-        fitted = list(pool.map(run, seeds))
-    best = min(fitted, key=lambda f: (f[0], f[1]))
-    model = best[2]
-    assigned = model.transform(data)
+    if len(few) < k:
+        # Fewer different vectors than clusters: each is a cluster of its own.
+        centres = [np.array(v) for v in few]
+        known = F.array(*[F.array(*[F.lit(x) for x in v]) for v in few]) if few else F.array().cast("array<array<double>>")
+        assigned = data.withColumn("_raw_cluster", (F.array_position(known, vector_to_array(features)) - 1).cast("int"))
+    else:
+        # The restarts are independent; submitting them from several driver threads
+        # lets Spark run their (often small) iteration jobs side by side.
+        with ThreadPoolExecutor(max_workers=len(seeds)) as pool:
+            model = min(pool.map(run, seeds), key=lambda f: (f[0], f[1]))[2]
+        centres, assigned = model.clusterCenters(), model.transform(data)
     sizes = (assigned.groupBy("_raw_cluster")
              .agg(F.count(F.lit(1)).alias("_n"), F.min(id_col).alias("_first")).collect())
     order = sorted(sizes, key=lambda r: (-r["_n"], r["_first"]))
     relabel = {r["_raw_cluster"]: i for i, r in enumerate(order)}
-    centres = model.clusterCenters()
     ordered_centres = [centres[r["_raw_cluster"]].tolist() for r in order]
-    mapping = F.create_map(*[x for kv in relabel.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
+    mapping = F.create_map(*[x for kv in relabel.items() for x in (F.lit(kv[0]), F.lit(kv[1]))]).cast("map<int,int>")
     out = assigned.withColumn("Cluster", mapping[F.col("_raw_cluster")].cast("int")).drop("_raw_cluster", features)
     data.unpersist()
     return out, ordered_centres
