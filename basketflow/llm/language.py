@@ -1,20 +1,22 @@
 """Log-probabilities of texts from a log-bilinear neural language model.
 
-Words are the leaves of a Huffman tree.  The word after another is found by walking down the
-tree; at each node, the product of the node's vector and the vector of the word before,
-plus the node's bias, gives the odds of the two branches.  So the probabilities of all words
-add up to one without a sum over the vocabulary, and a word costs as many steps as
-its code has bits.
-
-Every word above a fixed count has vectors, so the vocabulary grows with the corpus.  Rarer words share one entry
-and divide its probability by their own counts, which are joined from the counts of the
-whole corpus.
+The odds of a word after another are the inner product of two learned vectors, one of the word before and one of the word that
+follows, on top of the word's frequency.  The vectors are trained by noise-contrastive estimation: they
+tell the pairs that occur in the corpus from pairs with words drawn by frequency.  Afterwards matrix products
+over the whole vocabulary give each context its normalising constant, so that the probabilities of all words add up to one.
+
+Training alternates.  First the pairs are dealt by the word before, and each task fits the vectors of its own
+words to the fixed vectors of the others; then they are dealt by the word that follows.  Every vector so has one owner.
+
+Words above a fixed share of all tokens have vectors of their own, which bounds their number
+whatever the size of the corpus.  Rarer words share the vectors of all words of about their
+frequency and divide the probability by their counts, which come from the whole corpus.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,19 +27,20 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from basketflow.llm.components import saved
 from basketflow.llm.rows import SLICE, add_columns, fold
 
-#: Every word that occurs so often has vectors of its own, and so have the most frequent words of a small corpus.
-OFTEN, WORDS = 50, 4096
-#: Size of the vectors.
-WIDTH = 24
-#: The most frequent words, whose counts every task has along with those of all words with vectors; the counts of others are joined.
+#: A word has vectors of its own if it makes up such a share of all tokens and occurs so often.
+SHARE, OFTEN = 1e-5, 20
+#: The most frequent words, whose counts every task has along; the counts of others are joined.
 COMMON = 200_000
-#: Word pairs in a share of the training data, which one task learns from.
-SHARE = 2 ** 23
-#: Passes over all pairs; after each, the vectors that the shares have learned are averaged.
-PASSES = 2
-#: Pairs of a step, and the occurrences that a pair stands for in one step at most.
-BATCH, PIECE = 4096, 16
-RATE = 0.2
+#: Components of a vector.
+WIDTH = 16
+#: Rounds of training, and steps that a task takes each time it fits its vectors.
+ROUNDS, STEPS = 3, 2
+#: Words drawn as noise for each fit, and how many of them stand against one that occurs.
+NOISE, AGAINST = 1024, 50
+#: Occurrences that a vector's pull towards zero weighs.
+PRIOR = 10
+#: Entries and pairs that are fitted or normalised at a time.
+BLOCK, PAIRS = 512, 500_000
 #: Counts and hashes a task holds before it passes them on.
 HELD = 300_000
 REMEMBERED = 150_000
@@ -66,7 +69,7 @@ def tokens(text: str | None) -> np.ndarray:
     return np.append(np.fromiter(map(KEYS.__getitem__, words), np.int64, len(words)), END)
 
 
-def counted(documents: DataFrame, codes) -> DataFrame:
+def counted(documents: DataFrame, codes: Callable[[str | None], np.ndarray]) -> DataFrame:
     """(key, n): how often each 64-bit code that ``codes`` finds in a text occurs in all of them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def out(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
@@ -87,253 +90,213 @@ def counted(documents: DataFrame, codes) -> DataFrame:
     return documents.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-class Tree:
-    """A Huffman tree over entries with the given counts, as a canonical code: longer codes are further right."""
-
-    def __init__(self, counts: np.ndarray) -> None:
-        size = len(counts)
-        order = np.argsort(counts, kind="stable")
-        weight, parent = counts[order].tolist() + [0] * (size - 1), [0] * (2 * size - 1)
-        leaf, inner = 0, size
-        for new in range(size, 2 * size - 1):
-            for _ in range(2):
-                if leaf < size and (inner == new or weight[leaf] <= weight[inner]):
-                    at, leaf = leaf, leaf + 1
-                else:
-                    at, inner = inner, inner + 1
-                weight[new] += weight[at]
-                parent[at] = new
-        depth = [0] * (2 * size - 1)
-        for at in range(2 * size - 3, -1, -1):
-            depth[at] = depth[parent[at]] + 1
-        self.length = np.zeros(size, np.int64)
-        self.length[order] = depth[:size]
-        self.bits = int(self.length.max())
-        # Codes are padded to the same number of bits, so that they sort as the leaves stand.
-        order = np.argsort(self.length, kind="stable")
-        room = 1 << (self.bits - self.length[order])
-        self.code = np.zeros(size, np.int64)
-        self.code[order] = np.cumsum(room) - room
-        # Inner nodes are numbered level by level; at each level they stand right of the leaves.
-        self.first, nodes = [], 0
-        for level in range(self.bits):
-            least = int(self.code[self.length > level].min()) >> (self.bits - level)
-            self.first.append(nodes - least)
-            nodes += (1 << level) - least
-
-    def step(self, codes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-        """The nodes at ``level`` on the way to leaves with these codes, and whether the way goes right there."""
-        return self.first[level] + (codes >> (self.bits - level)), codes >> (self.bits - level - 1) & 1
-
-    def odds(self, counts: np.ndarray) -> np.ndarray:
-        """Log-odds of going right at each node by the counts alone."""
-        sums = np.zeros((2, max(0, len(counts) - 1)))
-        for level in range(self.bits):
-            on = self.length > level
-            node, right = self.step(self.code[on], level)
-            np.add.at(sums, (right, node), counts[on])
-        return np.log(sums[1] / sums[0])
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-x))
 
 
 @dataclass
 class LanguageModel:
-    """Counts of the common words, and vectors of the most frequent ones (sorted by key; the last entry stands for all others).
+    """Counts of the common words (sorted by key), and the vectors of their entries.
 
-    ``vectors`` has a row for each entry as context, then one for each node of the tree; the last column is the node's bias.
+    ``entry`` gives the entry of each common word and ``part`` the log10 of its share in it.  The
+    last entry stands for all other words, known or not; ``others`` are their occurrences and their number.
+    ``before`` and ``after`` hold a vector per entry as context and as next word; ``norms`` are the logs of the normalising constants.
     """
 
     keys: np.ndarray
     counts: np.ndarray
+    entry: np.ndarray
+    part: np.ndarray
     total: int
     distinct: int
-    own: np.ndarray
-    own_total: int
-    tree: Tree
-    vectors: np.ndarray
-
-    def after(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """log10 P(target | context before it) of pairs of entries."""
-        size = len(self.own) + 1
-        order = np.argsort(self.tree.code[target])
-        context, target = context[order], target[order]
-        code, length, x = self.tree.code[target], self.tree.length[target], self.vectors[context, :WIDTH]
-        found = np.zeros(len(order), np.float32)
-        for level in range(self.tree.bits):
-            start = np.searchsorted(length, level, side="right")
-            node, right = self.tree.step(code[start:], level)
-            y = self.vectors[size + node]
-            s = np.einsum("ij,ij->i", x[start:], y[:, :WIDTH]) + y[:, WIDTH]
-            found[start:] -= np.logaddexp(0, np.where(right, -s, s))
-        out = np.empty_like(found)
-        out[order] = found / np.float32(np.log(10))
-        return out
-
-    def table(self) -> np.ndarray:
-        """log10 P(word | word before it) of all pairs, for small vocabularies."""
-        entry = np.arange(len(self.own) + 1)
-        return np.stack([self.after(np.full_like(entry, h), entry) for h in entry])
-
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        """log10 of the smoothed frequency."""
-        return np.log10((counts + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
-
-    def shared(self, counts: np.ndarray) -> np.ndarray:
-        """log10 of a word's part in the entry that words without vectors share."""
-        return np.log10((counts + 0.5) / (self.total - self.own_total + 0.5 * (self.distinct - len(self.own) + 1)))
-
-
-def entries(keys: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """Places of ``keys`` among the sorted ``own``; ``len(own)`` for others."""
-    at = np.minimum(np.searchsorted(own, keys), max(0, len(own) - 1))
-    return np.where(own[at] == keys, at, len(own)) if len(own) else np.zeros(len(keys), int)
-
-
-def adapt(values: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
-    """An Adagrad step on some rows, in place."""
-    squares[rows] += gradient * gradient
-    values[rows] += rate * gradient / np.sqrt(squares[rows])
-
-
-def learn(vectors: np.ndarray, tree: Tree, context: np.ndarray, target: np.ndarray, n: np.ndarray, seed: tuple[int, int], done: int) -> np.ndarray:
-    """One pass over pairs that occur ``n`` times, in random order; changes ``vectors`` in place.
-
-    Returns how many occurrences each row has learned from.  Frequent pairs come in several pieces.  The
-    steps get smaller towards the end of the last pass; ``done`` passes have gone before.
+    others: tuple[int, int]
+    before: np.ndarray
+    after: np.ndarray
+    norms: np.ndarray
+
+    def entries(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each key among the common words (-1: none) and its entry."""
+        if not len(self.keys):
+            return np.full(len(keys), -1), np.zeros(len(keys), np.int64)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        known = self.keys[at] == keys
+        return np.where(known, at, -1), np.where(known, self.entry[at], len(self.before) - 1)
+
+    def log10(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """log10 P(entry | entry before it)."""
+        return (np.einsum("ij,ij->i", self.before[context], self.after[target]) - self.norms[context]) / np.float32(math.log(10))
+
+
+def fitted(mine: np.ndarray, fixed: np.ndarray, starts: np.ndarray, other: np.ndarray, n: np.ndarray, noise: np.ndarray, free: int) -> np.ndarray:
+    """``mine`` after some Newton steps on the noise-contrastive loss of the pairs that occur.
+
+    The pairs of row k begin at ``starts[k]``; each has a row of ``fixed`` and occurs ``n`` times.  Only the
+    first ``free`` components change.  The curvature of pairs that occur enters by its diagonal.
     """
-    size = len(tree.code)
-    squares, seen = np.ones_like(vectors), np.zeros(len(vectors))
-    pieces = -(-n // PIECE)
-    order = np.random.default_rng(seed).permutation(np.repeat(np.arange(len(n), dtype=np.int32), pieces))
-    weights = (n / pieces).astype(np.float32)
-    for begin in range(0, len(order), BATCH):
-        rate = RATE * (1 - (done + begin / len(order)) / PASSES)
-        picked = order[begin:begin + BATCH]
-        # In the order of the leaves, pairs that share a node are neighbours, and those with longer codes come last.
-        picked = picked[np.argsort(tree.code[target[picked]])]
-        h, w, times = context[picked], target[picked], weights[picked]
-        code, length, x = tree.code[w], tree.length[w], vectors[h]
-        x[:, WIDTH] = 1
-        moved = np.zeros_like(x)
-        for level in range(int(length[-1])):
-            start = np.searchsorted(length, level, side="right")
-            node, right = tree.step(code[start:], level)
-            runs = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
-            y, part = vectors[size + node], x[start:]
-            error = times[start:] * (right - 1 / (1 + np.exp(-np.einsum("ij,ij->i", part, y)))).astype(np.float32)
-            moved[start:] += error[:, None] * y
-            rows = size + node[runs]
-            adapt(vectors, squares, rows, np.add.reduceat(error[:, None] * part, runs), rate)
-            seen[rows] += np.add.reduceat(times[start:], runs)
-        moved[:, WIDTH] = 0
-        by = np.argsort(h)
-        runs = np.flatnonzero(np.append(True, h[by][1:] != h[by][:-1]))
-        adapt(vectors, squares, h[by][runs], np.add.reduceat(moved[by], runs), rate)
-        seen[h[by][runs]] += np.add.reduceat(times[by], runs)
-    return seen
-
-
-def dealt(pairs: DataFrame, total: int) -> DataFrame:
-    """(share, key, n): the counted ``pairs`` in shares of about ``SHARE`` occurrences, each a partition of its own.
-
-    Frequent pairs are spread over the shares, so that all see about the same distribution.
+    total, of = np.add.reduceat(n, starts)[:, None], np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(n))))
+    drawn, odds, diagonal = fixed[noise, :], np.float32(math.log(AGAINST)), np.arange(free)
+    squares = (drawn[:, :free, None] * drawn[:, None, :free]).reshape(len(noise), -1)
+    mine = mine.copy()
+    for _ in range(STEPS):
+        theirs = fixed[other]
+        real = sigmoid(np.einsum("ij,ij->i", mine[of], theirs) - odds)[:, None]
+        theirs, times = theirs[:, :free], n[:, None]
+        false = sigmoid(mine @ drawn.T - odds)
+        pull = PRIOR / total
+        slope = pull * mine[:, :free] + AGAINST / len(noise) * false @ drawn[:, :free] - np.add.reduceat(times * (1 - real) * theirs, starts) / total
+        curve = (AGAINST / len(noise) * (false * (1 - false)) @ squares).reshape(-1, free, free)
+        curve[:, diagonal, diagonal] += pull + 1e-6 + np.add.reduceat(times * real * (1 - real) * theirs * theirs, starts) / total
+        mine[:, :free] -= np.clip(np.linalg.solve(curve, slope[:, :, None])[:, :, 0], -1, 1)
+    return mine
+
+
+def improved(pairs: DataFrame, owner: str, other: str, mine: np.ndarray, fixed: np.ndarray, noise: np.ndarray, free: int) -> np.ndarray:
+    """``mine`` with every vector fitted to the pairs of its entry; ``pairs`` are dealt and sorted by ``owner``.
+
+    One row per entry comes back, and their number is bounded by the share of tokens that an entry needs.
     """
-    shares = max(1, -(-total // SHARE))
-    parts = F.least(F.ceil(F.col("n") / PIECE), F.lit(shares))
-    return (pairs.select("key", "n", parts.alias("parts"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
-            .select(F.pmod(F.xxhash64("key") + F.col("part"), F.lit(shares)).cast("int").alias("share"), "key",
-                    (F.floor(F.col("n") / F.col("parts")) + (F.col("part") < F.col("n") % F.col("parts")).cast("long")).alias("n"))
-            .repartitionById(shares, "share").sortWithinPartitions("key"))
+    current = pairs.sparkSession.sparkContext.broadcast((mine, fixed))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = [[b[c].to_numpy() for c in (owner, other, "n")] for b in batches if b.num_rows]
+        if not columns:
+            return
+        owners, others, n = (np.concatenate(c) for c in zip(*columns, strict=True))
+        mine, fixed = current.value
+        starts = np.append(np.flatnonzero(np.append(True, np.diff(owners) > 0)), len(owners))
+        first = 0
+        while first < len(starts) - 1:
+            last = max(first + 1, min(first + BLOCK, np.searchsorted(starts, starts[first] + PAIRS, side="right") - 1))
+            begin, end, rows = starts[first], starts[last], owners[starts[first:last]]
+            new = fitted(mine[rows], fixed, starts[first:last] - begin, others[begin:end], n[begin:end].astype(np.float32), noise, free)
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(list(new), pa.list_(pa.float32()))], ["entry", "vector"])
+            first = last
+
+    found = pairs.mapInArrow(run, "entry long, vector array<float>").toArrow()
+    out = mine.copy()
+    if len(found):
+        out[found["entry"].to_numpy()] = found["vector"].combine_chunks().flatten().to_numpy().reshape(len(found), -1)
+    return out
+
+
+def normalised(spark: SparkSession, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """The log of the sum of exp(context * word) over all words, for every context."""
+    shared = spark.sparkContext.broadcast((before, after))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, BLOCK):
+                rows = batch["id"].slice(start, BLOCK)
+                scores = shared.value[0][rows.to_numpy()] @ shared.value[1].T
+                top = scores.max(axis=1)
+                norms = top + np.log(np.exp(scores - top[:, None]).sum(axis=1))
+                yield pa.RecordBatch.from_arrays([rows, pa.array(norms.astype(np.float32))], ["id", "norm"])
+
+    found = spark.range(0, len(before), numPartitions=-(-len(before) // BLOCK)).mapInArrow(run, "id long, norm float").toArrow()
+    out = np.zeros(len(before), np.float32)
+    out[found["id"].to_numpy()] = found["norm"].to_numpy()
+    return out
+
+
+def vocabulary(words: DataFrame) -> LanguageModel:
+    """The entries of all counted ``words`` (key, n), with vectors that say no more than the frequencies."""
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    common = words.orderBy(F.desc("n"), "key").limit(COMMON).toArrow()
+    order = np.argsort(common["key"].to_numpy())
+    keys, counts = common["key"].to_numpy()[order], common["n"].to_numpy()[order]
+    own = counts >= max(OFTEN, SHARE * total)
+    # Rarer words are grouped by powers of two of their counts.
+    level = np.log2(np.maximum(counts, 1)).astype(int)
+    levels = np.unique(level[~own])
+    entry = np.where(own, np.cumsum(own) - 1, own.sum() + np.searchsorted(levels, level))
+    size = int(own.sum()) + len(levels) + 1
+    others = int(total) - int(counts.sum()), int(distinct) - len(keys)
+    weight = np.bincount(entry, weights=counts, minlength=size).astype(np.float64)
+    weight[-1] = others[0] + 0.5 * (others[1] + 1)
+    before, after = np.zeros((size, WIDTH + 1), np.float32), np.zeros((size, WIDTH + 1), np.float32)
+    before[:, WIDTH], after[:, WIDTH] = 1, np.log(weight / weight.sum())
+    return LanguageModel(keys, counts, entry, np.log10(counts / weight[entry]), int(total), int(distinct), others, before, after, np.zeros(size, np.float32))
 
 
 def train(documents: DataFrame) -> tuple[LanguageModel, DataFrame]:
     """Fit on all ``documents``; also returns the counts (key, n) of all their words.
 
-    Words and pairs of neighbouring entries are counted by Spark over the whole corpus.  The pairs are dealt into
-    shares of a fixed size.  In each pass, every share trains the current vectors on all
-    its pairs, and each vector becomes the mean of what the shares that met it have learned.
+    Words and pairs of neighbouring entries are counted by Spark over the whole corpus, and every pair is learned from.
+    An empty corpus gives a model in which every word is as likely.
     """
+    spark = documents.sparkSession
     words = saved(counted(documents, tokens))
-    total, distinct, often = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") >= OFTEN)).first()
-    common = words.orderBy(F.desc("n"), "key").limit(max(COMMON, often)).toArrow()
-    keys, counts = common["key"].to_numpy(), common["n"].to_numpy()
-    frequent = np.argsort(-counts, kind="stable")[:max(WORDS, often)]
-    own = np.sort(keys[frequent])
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    own_counts = counts[np.searchsorted(keys, own)] if len(own) else np.zeros(0, int)
-    size = len(own) + 1
-    entry_counts = np.append(own_counts, max(1, total - own_counts.sum()))
+    model = vocabulary(words)
+    if not model.total:
+        return model, words
+    size = len(model.before)
 
     def pairs(text: str | None) -> np.ndarray:
-        at = entries(np.append(END, tokens(text)), own)
-        return at[:-1] * size + at[1:]
-
-    tree = Tree(entry_counts)
-    vectors = np.zeros((2 * size - 1, WIDTH + 1), np.float32)
-    vectors[:size, :WIDTH] = np.random.default_rng(1).normal(0, 0.1, (size, WIDTH))
-    vectors[size:, WIDTH] = tree.odds(entry_counts)
-    names = [f"v{i}" for i in range(WIDTH + 1)]
-    followed = saved(dealt(counted(documents, pairs), total)) if total else None
-    for done in range(PASSES if total else 0):
-        current = documents.sparkSession.sparkContext.broadcast((vectors, tree))
-
-        def run(batches: Iterator[pa.RecordBatch], current=current, done=done) -> Iterator[pa.RecordBatch]:
-            rows = [[b.column(c).to_numpy() for c in ("share", "key", "n")] for b in batches if b.num_rows]
-            if rows:
-                share, codes, n = (np.concatenate(c) for c in zip(*rows, strict=True))
-                mine = current.value[0].copy()
-                seen = learn(mine, current.value[1], codes // size, codes % size, n, (done, int(share[0])), done)
-                met = np.flatnonzero(seen)
-                yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(seen[met]), *(pa.array(c) for c in mine[met].T)], ["row", "n", *names])
-
-        learned = followed.mapInArrow(run, "row long, n double, " + ", ".join(f"{c} float" for c in names))
-        mean = [(F.sum(F.col(c) * F.col("n")) / F.sum("n")).cast("float").alias(c) for c in names]
-        means = learned.groupBy("row").agg(*mean).toArrow()
-        vectors = vectors.copy()
-        vectors[means["row"].to_numpy()] = np.stack([means[c].to_numpy() for c in names], axis=1)
-    return LanguageModel(keys, counts, int(total), int(distinct), own, int(own_counts.sum()), tree, vectors), words
+        entry = model.entries(np.append(END, tokens(text)))[1]
+        return entry[:-1] * size + entry[1:]
+
+    followed = counted(documents, pairs).select(F.expr(f"key div {size}").alias("context"), F.expr(f"key % {size}").alias("next"), "n")
+    followed = saved(followed)
+    tasks = -(-size // BLOCK)
+    dealt = {c: saved(followed.repartition(tasks, c).sortWithinPartitions(c)) for c in ("context", "next")}
+    chance, frequency = np.random.default_rng(1), model.after[:, WIDTH].copy()
+    share = np.exp(frequency.astype(np.float64))
+    before, after = model.before, model.after
+    before[:, :WIDTH], after[:, :WIDTH] = chance.normal(0, 0.1, (size, WIDTH)), chance.normal(0, 0.3, (size, WIDTH))
+    after[:, WIDTH] = 0  # against noise drawn by frequency, a vector has to tell only what exceeds that
+    for _ in range(ROUNDS):
+        before = improved(dealt["context"], "context", "next", before, after, chance.choice(size, NOISE, p=share / share.sum()), WIDTH)
+        after = improved(dealt["next"], "next", "context", after, before, chance.choice(size, NOISE, p=share / share.sum()), WIDTH + 1)
+    after[:, WIDTH] += frequency
+    model.before, model.after, model.norms = before, after, normalised(spark, before, after)
+    return model, words
+
+
+#: What ``score`` adds.
+ADDED = ["n_tokens", "n_known", "base_score", "score"]
 
 
 def score(documents: DataFrame, model: LanguageModel, words: DataFrame) -> DataFrame:
-    """(doc_id, kept columns, n_tokens, n_known, base_score, score) of every document; scores are log10 probabilities.
+    """``documents`` without ``text`` but with n_tokens, n_known, base_score and score; scores are log10 probabilities.
 
     ``base_score`` is that of smoothed word frequencies, ``score`` that of the
     model.  Null and empty texts consist of their end alone.  Repeated rows are scored each.
+    Other columns stay; those named like the added ones are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    rest = [c for c in documents.columns if c.lower() not in ("text", *ADDED)]
+    kept = documents.select(F.struct(*[F.col(f"`{c}`") for c in rest], F.lit(0).alias("")).alias("kept"), "text")
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         m = shared.value
-        none, out = len(m.own), []
-        words = [tokens(text) for text in batch.column("text").to_pylist()]
-        found = [entries(np.append(END, keys), m.own) for keys in words]
-        # Each distinct pair is scored once for all texts of the slice.
-        pairs, places = np.unique(np.concatenate([at[:-1] * (none + 1) + at[1:] for at in found]), return_inverse=True)
-        logs = m.after(pairs // (none + 1), pairs % (none + 1))[places]
-        ends = np.cumsum([len(keys) for keys in words])
-        for keys, at, end in zip(words, found, ends, strict=True):
-            place = entries(keys, m.keys)
-            common = place < len(m.keys)
-            n = m.counts[place[common]]
-            value = float(logs[end - len(keys):end].sum(dtype=float)) + float(m.shared(n[at[1:][common] == none]).sum())
-            rare = [{"key": k, "n": c} for k, c in Counter(keys[~common].tolist()).items()]
-            out.append((len(keys), int(common.sum()), float(m.base(n).sum()), value, rare))
-        columns = list(zip(*out, strict=True))
-        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.struct([("key", pa.int64()), ("n", pa.int32())]))]
-        return [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
-
-    added = "n_tokens long, n_known long, base_score double, score double, rare array<struct<key:bigint,n:int>>"
-    rest = [c for c in documents.columns if c != "text"]
-    rows = saved(add_columns(documents, added, compute, keep=rest).withColumn("row", F.monotonically_increasing_id()))
-    # Words beyond the common ones: each document's are looked up in the counts of the corpus.
-    rare = rows.select("row", F.explode("rare").alias("word")).select("row", "word.key", F.col("word.n").alias("times"))
-    n = F.coalesce("n", F.lit(0))
+        found = [tokens(text) for text in batch["text"].to_pylist()]
+        sizes = np.array([len(keys) for keys in found])
+        starts, keys = np.cumsum(sizes) - sizes, np.concatenate(found)
+        place, entry = m.entries(keys)
+        context = np.append(0, entry[:-1])
+        context[starts] = m.entries(np.array([END]))[1]
+        common = place >= 0
+        n, logs = np.where(common, m.counts[place] if len(m.counts) else 0, 0), m.log10(context, entry).astype(np.float64)
+        logs[common] += m.part[place[common]]
+        base = np.where(common, np.log10((n + 0.5) / (m.total + 0.5 * (m.distinct + 1))), 0)
+        # The counts of other words are joined later; each document lists them once.
+        rare = np.rec.fromarrays([np.repeat(np.arange(len(sizes)), sizes)[~common], keys[~common]], names="row,key")
+        listed, times = np.unique(rare, return_counts=True)
+        edges = np.searchsorted(listed["row"], np.arange(len(sizes) + 1)).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(edges), pa.StructArray.from_arrays([pa.array(listed["key"].copy()), pa.array(times)], ["key", "n"]))
+        sums = [np.add.reduceat(x, starts) for x in (common.astype(np.int64), base, logs)]
+        return [pa.array(sizes), *map(pa.array, sums), lists]
+
+    added = "n_tokens long, n_known long, base_score double, score double, rare array<struct<key:bigint,n:bigint>>"
+    rows = saved(add_columns(kept, added, compute, keep=["kept"]).withColumn("row", F.monotonically_increasing_id()))
+    rare = rows.select("row", F.inline("rare")).withColumnRenamed("n", "times")
+    n, (occurrences, number) = F.coalesce("n", F.lit(0)), model.others
     base = F.log10((n + 0.5) / F.lit(model.total + 0.5 * (model.distinct + 1)))
-    part = F.log10((n + 0.5) / F.lit(model.total - model.own_total + 0.5 * (model.distinct - len(model.own) + 1)))
+    part = F.log10((n + 0.5) / F.lit(occurrences + 0.5 * (number + 1)))
     sums = (rare.join(words, "key", "left").groupBy("row")
-            .agg(F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("more"), F.sum(F.col("times") * base).alias("b"), F.sum(F.col("times") * part).alias("s")))
+            .agg(F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("known"), F.sum(F.col("times") * base).alias("base"), F.sum(F.col("times") * part).alias("parts")))
     add = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-    return rows.join(sums, "row", "left").select(*rest, "n_tokens", add("n_known", "more"), add("base_score", "b"), add("score", "s"))
+    return rows.join(sums, "row", "left").select(*[F.col("kept")[c].alias(c) for c in rest], "n_tokens", add("n_known", "known"), add("base_score", "base"), add("score", "parts"))
 
 
 def document_likelihood_job(spark: SparkSession, root: str) -> DataFrame:

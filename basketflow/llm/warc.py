@@ -13,14 +13,19 @@ from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from basketflow.llm.components import saved
+from basketflow.llm.rows import key_filter, may_have
 from basketflow.llm.urls import host_of
 from basketflow.session import work_path
 
 #: Payloads from so many bytes on are stored once.
 SHARED_BYTES = 1000
+#: Captures in one file at most; files are compressed, so each is read by one task.
+FILE_RECORDS = 20_000
 #: Captures that one task merges, about.
 MERGED = 100_000
 LINE = "\r\n"
@@ -42,9 +47,15 @@ def write(pages: DataFrame, path: str, run: str, date: str = "1970-01-01T00:00:0
     payload = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20]", "%20").alias("url"), payload.alias("html"),
                          F.octet_length(payload).alias("bytes"), F.sha1(F.encode(payload, "UTF-8")).alias("digest"))
-    stored = (pages.where(F.col("bytes") >= SHARED_BYTES).groupBy("digest").agg(F.max("page_id").alias("stored"), F.count("*").alias("n"))
-              .where("n > 1").drop("n"))
-    pages = pages.join(stored, "digest", "left").withColumn("again", F.coalesce(F.expr("bytes >= %d and not (page_id <=> stored)" % SHARED_BYTES) & F.col("stored").isNotNull(), F.lit(False)))
+    stored = saved(pages.where(F.col("bytes") >= SHARED_BYTES).groupBy("digest").agg(F.max("page_id").alias("stored"), F.count("*").alias("n"))
+                   .where("n > 1").drop("n"))
+    # Only payloads that may be repeated are shuffled to find out; a bitmap of the repeated digests tells the others apart.
+    bits = pages.sparkSession.sparkContext.broadcast(key_filter(stored.select(F.xxhash64("digest").alias("key"))))
+    repeated = F.pandas_udf(lambda keys: pd.Series(may_have(bits.value, keys.to_numpy())), "boolean")
+    marked = pages.withColumn("repeated", (F.col("bytes") >= SHARED_BYTES) & repeated(F.xxhash64("digest")))
+    pages = (marked.where("repeated").join(stored, "digest", "left")
+             .unionByName(marked.where("not repeated").withColumn("stored", F.lit(None).cast("long"))))
+    pages = pages.withColumn("again", F.coalesce(F.expr("bytes >= %d and not (page_id <=> stored)" % SHARED_BYTES) & F.col("stored").isNotNull(), F.lit(False)))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(LINE))
     name = lambda c: F.concat(F.lit("<urn:capture:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
     body = F.when(F.col("again"), "").otherwise(F.col("html"))
@@ -55,7 +66,8 @@ def write(pages: DataFrame, path: str, run: str, date: str = "1970-01-01T00:00:0
         F.when(F.col("again"), line("WARC-Refers-To", name(F.col("stored")))).otherwise(""),
         line("Content-Length", F.octet_length(body).cast("string")), F.lit(LINE), body, F.lit("\r\n\r"))
     # The writer ends each record with the last line feed.
-    pages.sortWithinPartitions(url_key(F.col("url")), "page_id").select(record.alias("value")).write.option("lineSep", "\n").text(path)
+    pages.sortWithinPartitions(url_key(F.col("url")), "page_id").select(record.alias("value")).write.options(
+        lineSep="\n", compression="gzip", maxRecordsPerFile=FILE_RECORDS).text(path)
 
 
 def first_lines(run: str) -> str:
@@ -65,7 +77,7 @@ def first_lines(run: str) -> str:
 def read(spark: SparkSession, path: str, run: str) -> DataFrame:
     """The records of an archive: id, date, url, type, refers_to, digest, payload_bytes, payload and run file.
 
-    Files are split between tasks at the first lines of records, which name the archive and so occur in no payload.
+    Files are cut at the first lines of records, which name the archive and so occur in no payload.
     """
     raw = spark.read.option("lineSep", first_lines(run)).text(path).where("value <> ''").select("value", F.input_file_name().alias("file"))
     head = F.substring_index("value", LINE + LINE, 1)

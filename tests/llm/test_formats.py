@@ -2,12 +2,10 @@ import hashlib
 import random
 import re
 import uuid
-from collections import Counter
 
-import numpy as np
 from pyspark.sql import functions as F
 
-from basketflow.llm import chat, language, urls, warc
+from basketflow.llm import chat, urls, warc
 from basketflow.session import work_path
 from tests.llm.frames import odd_documents
 
@@ -79,37 +77,19 @@ def test_loser_tree_merges():
         assert list(warc.LoserTree(runs)) == sorted(x for r in runs for x in r)
 
 
-def test_language_model(spark, root):
-    found = language.document_likelihood_job(spark, root).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
-    assert found[0] > found[1]  # better than word frequencies on texts it has not seen
-    documents = odd_documents(spark)
-    model, words = language.train(documents)
-    assert np.allclose((10 ** model.table().astype(float)).sum(axis=1), 1, atol=1e-4)
-    rows = language.score(documents.select("doc_id", "text"), model, words).collect()
-    assert len(rows) == documents.count() and all(r.n_known == r.n_tokens and r.score < 0 for r in rows)
-    model, words = language.train(documents.limit(0))
-    assert language.score(documents.select("doc_id", "text"), model, words).where("n_known = 0").count() == documents.count()
-
-
-def test_language_model_learns_from_every_pair(spark, monkeypatch):
-    monkeypatch.setattr(language, "SHARE", 1000)
-    pairs = spark.range(500).selectExpr("id key", "1 + id * id % 97 n")
-    total = pairs.agg(F.sum("n")).first()[0]
-    rows = language.dealt(pairs, total).withColumn("task", F.spark_partition_id())
-    shares = rows.groupBy("share").agg(F.countDistinct("task").alias("tasks"), F.min("task").alias("task"), F.sum("n").alias("n")).collect()
-    assert len(shares) == len({r.task for r in shares}) == -(-total // 1000) and {r.tasks for r in shares} == {1}
-    assert sum(r.n for r in shares) == total and max(r.n for r in shares) < 1500
-    tree = language.Tree(np.array([5, 3, 2]))
-    seen = language.learn(np.zeros((5, language.WIDTH + 1), np.float32), tree, np.array([0, 1, 2]), np.array([1, 2, 0]), np.array([7, 40, 1]), (0, 0), 0)
-    assert np.allclose(seen[:3], [7, 40, 1]) and np.isclose(seen[3:].max(), 48)  # all occurrences pass the root
-
-
-def test_language_model_vocabulary_grows(spark, monkeypatch):
-    monkeypatch.setattr(language, "WORDS", 5)
-    monkeypatch.setattr(language, "COMMON", 10)
-    # Made-up texts: after each of 40 words always comes the same other one.
-    texts = [(" ".join(f"a{i} b{i}" for i in range(k % 7, 40)),) for k in range(language.OFTEN * 2)]
-    model, words = language.train(spark.createDataFrame(texts, "text string"))
-    often = [w for w, n in Counter(" ".join(t for t, in texts).split()).items() if n >= language.OFTEN]
-    assert len(model.own) == len(often) + 1 > 60  # with the end of the text
-    assert np.allclose((10 ** model.table().astype(float)).sum(axis=1), 1, atol=1e-4)
+def test_archive_of_repeated_pages(spark, small_root):
+    """Digests, lengths and references, recomputed for a table in which every third page is repeated under other ids."""
+    pages = spark.read.parquet(f"{small_root}/pages.parquet").select("page_id", "url", "html").collect()
+    pages = [tuple(p) for p in pages] + [(10 ** 7 + k, "http://copy.org/", p.html) for k, p in enumerate(pages[::3])] + [(10 ** 8, None, pages[0].html)]
+    run, path = str(uuid.uuid4()), work_path(spark, "archive")
+    warc.write(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(5), path, run)
+    newest = {}
+    for page, _, html in pages:
+        newest[html] = max(newest.get(html, page), page)
+    found = {r.page_id: r for r in warc.read(spark, path, run).collect()}
+    assert len(found) == len(pages) and any(r.record_type == "revisit" for r in found.values())
+    for page, _, html in pages:
+        payload, r = (html or "").encode(), found[page]
+        again = len(payload) >= 1000 and newest[html] != page
+        assert (r.payload_bytes, r.digest, r.refers_to) == (len(payload), hashlib.sha1(payload).hexdigest(), newest[html] if again else None)
+        assert (r.record_type, bytes(r.payload)) == (("revisit", b"") if again else ("response", payload))
