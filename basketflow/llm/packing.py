@@ -33,29 +33,35 @@ GENERATIONS = 20
 POPULATION = 6
 
 
-def pieces(documents: DataFrame, ranks: bytes, length: int = 2048, end: int = 0) -> DataFrame:
-    """``documents`` with one row per piece: ``piece`` (from 0), ``start`` and ``ids`` instead of ``text``.
+def pieces(documents: DataFrame, ranks: bytes, size: int = 2048, end: int = 0, with_ids: bool = True) -> DataFrame:
+    """``documents`` with one row per piece instead of ``text``: ``piece`` (from 0), ``start``, ``length``, ``ids_crc32`` and ``ids``.
 
-    A document's ids are followed by ``end``.  Documents of more than ``length`` ids are
+    A document's ids are followed by ``end``.  Documents of more than ``size`` ids are
     cut into pieces of that length, of which the first may be shorter.  A null or empty text is one piece with only ``end``.
+    The checksum is that of the ids as 32-bit little-endian numbers; without ``with_ids`` it stands for them.
     """
     tokens = encode(documents, ranks)
+    fields = {"piece": "int", "start": "long", "length": "long", "ids_crc32": "long"} | ({"ids": "array<int>"} if with_ids else {})
 
     def cut(batch: pa.RecordBatch) -> list[pa.Array]:
         sizes = np.diff(batch["tokens"].offsets.to_numpy()).astype(np.int64) + 1
-        counts = -(-sizes // length)
-        first = sizes - (counts - 1) * length
+        counts = -(-sizes // size)
+        first = sizes - (counts - 1) * size
         of = np.repeat(np.arange(len(sizes)), counts)
         piece = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
-        start = np.where(piece > 0, first[of] + (piece - 1) * length, 0)
-        ids = np.insert(batch["tokens"].flatten().to_numpy(), np.cumsum(sizes - 1), end).astype(np.int32)
+        lengths = np.where(piece > 0, size, first[of])
+        ids = np.insert(batch["tokens"].flatten().to_numpy(), np.cumsum(sizes - 1), end).astype("<i4")
         # All ids lie one after the other, so the pieces' lengths cut them up.
-        edges = np.append(0, np.cumsum(np.where(piece > 0, length, first[of]))).astype(np.int32)
-        parts = [pa.array(piece.astype(np.int32)), pa.array(start), pa.ListArray.from_arrays(pa.array(edges), pa.array(ids))]
-        return [pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.StructArray.from_arrays(parts, ["piece", "start", "ids"]))]
-
-    kept = [c for c in documents.columns if c.lower() not in ("text", "piece", "start", "ids")]
-    cuts = add_columns(tokens, "pieces array<struct<piece int, start long, ids array<int>>>", cut, keep=kept, rows=256)
+        edges = np.append(0, np.cumsum(lengths)).astype(np.int32)
+        sums = [zlib.crc32(ids[a:b]) for a, b in zip(edges, edges[1:])]
+        parts = [pa.array(piece.astype(np.int32)), pa.array(np.where(piece > 0, first[of] + (piece - 1) * size, 0)), pa.array(lengths), pa.array(sums, pa.int64())]
+        if with_ids:
+            parts.append(pa.ListArray.from_arrays(pa.array(edges), pa.array(ids)))
+        return [pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.StructArray.from_arrays(parts, list(fields)))]
+
+    kept = [c for c in documents.columns if c.lower() not in {"text", *fields}]
+    schema = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
+    cuts = add_columns(tokens, f"pieces array<struct<{schema}>>", cut, keep=kept, rows=256)
     return cuts.select(*[F.col(f"`{c}`") for c in kept], F.inline("pieces"))
 
 
@@ -221,11 +227,5 @@ def sequences(rows: DataFrame) -> DataFrame:
 
 def packed_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens, with a checksum of its ids."""
-    cut = pieces(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"), read_ranks())
-
-    def checksum(batch: pa.RecordBatch) -> list[pa.Array]:
-        ids, edges = batch["ids"].flatten().to_numpy().astype("<u4"), np.cumsum(np.append(0, np.diff(batch["ids"].offsets.to_numpy())))
-        return [pa.array([zlib.crc32(ids[a:b]) for a, b in zip(edges, edges[1:])], pa.int64()), pa.array(np.diff(edges), pa.int64())]
-
-    summed = add_columns(cut, "ids_crc32 long, length long", checksum, keep=["doc_id", "piece", "start"])
-    return packed(summed).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    return packed(pieces(documents, read_ranks(), with_ids=False)).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
