@@ -36,8 +36,9 @@ SAMPLES = BANDS * ROWS
 BITS = 512
 #: Bits of the bitmap of the whole set; sets that differ in many more shingles are told apart by the samples alone.
 SET_BITS = 2048
-#: Four standard deviations of a similarity estimated from 160 samples; candidates this far below are still compared.
-SLACK = 0.128
+#: Candidates this far below are still compared: six standard deviations of a similarity estimated from
+#: 160 samples, as samples that fall on one place of the bitmap blur it further.
+SLACK = 0.2
 WORDS = 5
 #: Hashes of words remembered by each task.
 REMEMBERED = 150_000
@@ -263,15 +264,17 @@ def near_duplicate_documents_job(spark: SparkSession, root: str) -> DataFrame:
 def one_of_each(documents: DataFrame, width: int = WORDS, percent: int = 80) -> DataFrame:
     """``documents`` with one row of each group of near duplicates, the one with the smallest doc_id.
 
-    Documents without words have no near duplicates and stay.  Of rows that share a doc_id one
-    stays (the first in the order of their columns).  Rows without a doc_id
-    are only compared with each other: one of each text stays.
+    Rows are told apart by doc_id and text together, so rows that share a doc_id, or have none,
+    are compared like all others.  Documents without words have no near duplicates and stay.  Of rows with
+    the same doc_id and text one stays, the first in the order of their columns.
     """
-    ids = near_duplicates(documents, width, percent).where("kept and doc_id is not null")
-    ids = saved(ids.groupBy("doc_id").agg(F.count("*").alias("rows")))
-    once = documents.join(ids.where("rows = 1"), "doc_id", "left_semi")
-    often = documents.join(ids.where("rows > 1"), "doc_id", "left_semi")
+    number = F.xxhash64("doc_id", "text")
+    named = documents.select(number.alias("number"), "doc_id").groupBy("number").agg(F.min("doc_id").alias("name"), F.count("*").alias("rows"))
+    groups = near_duplicates(documents.select(number.alias("doc_id"), "text"), width, percent).select(F.col("doc_id").alias("number"), "component_id").distinct()
+    first = F.min(F.struct(F.col("name").isNull().alias("unnamed"), "name", "number", "rows")).alias("first")
+    kept = saved(groups.join(named, "number").groupBy("component_id").agg(first).select("first.number", "first.rows"))
+    once, often = kept.where("rows = 1"), kept.where("rows > 1")
+    repeated = documents.join(often, number == often["number"], "left_semi")
     row = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
-    first = often.groupBy("doc_id").agg(F.min(row).alias("row")).select("row.*")
-    unnamed = documents.where("doc_id is null").dropDuplicates(["text"])
-    return once.select(documents.columns).unionByName(first).unionByName(unnamed)
+    one = repeated.groupBy(number.alias("")).agg(F.min(row).alias("row")).select("row.*")
+    return documents.join(once, number == once["number"], "left_semi").unionByName(one)

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from base64 import b64decode, b64encode
 from functools import lru_cache
+from math import log
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
+from basketflow.llm.components import saved
 from basketflow.llm.rows import add_columns, texts
 
 #: Common words of English, German, French and Spanish that anchor spots.
@@ -81,3 +83,42 @@ def compared(frame: DataFrame, first: str, others: dict[str, str]) -> DataFrame:
 
     added = [f"`{c}_fingerprint` string" for c in columns] + [f"`{name}` double" for name in others.values()]
     return add_columns(frame, ", ".join(added), compute, rows=256)
+
+
+def similar(documents: DataFrame, percent: int = 80) -> DataFrame:
+    """(a, b, likeness): all pairs of documents whose fingerprints are at least ``percent`` per cent alike.
+
+    Documents with the same fingerprint form one class, and the pairs are between
+    classes, each named by its smallest doc_id (see ``fingerprinted`` for the members); a < b.
+    Documents without words, or without a doc_id, take no part.
+
+    Sets that are alike are of about the same size, so they are dealt to partitions by length, and each is compared
+    within its own partition and the next one only.  There they meet by their rarest spots: of two
+    sets that are alike enough, some of the rarest are always shared.
+    """
+    sets = saved(fingerprinted(documents).where("doc_id is not null and fingerprint <> ''").groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+
+    def opened(batch: pa.RecordBatch) -> list[pa.Array]:
+        return [pa.array([np.frombuffer(b64decode(s), "<u4").astype(np.int64) for s in batch["fingerprint"].to_pylist()], pa.list_(pa.int64()))]
+
+    spots = add_columns(sets, "spots array<long>", opened).select("node", F.size("spots").alias("size"), F.explode("spots").alias("spot"))
+    rarity = spots.groupBy("spot").agg(F.count("*").alias("n"))
+    ordered = spots.join(rarity, "spot").groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("n", "spot"))).alias("spots"))
+    first = F.col("size") - F.expr(f"(size * {percent} + 99) div 100") + 1
+    length = F.floor(F.log("size") / log(100 / percent) + 1e-9) if percent < 100 else F.col("size")
+    met = saved(ordered.select("node", "size", length.alias("part"), F.explode(F.slice("spots", 1, first.cast("int"))).alias("spot")).select("node", "size", "part", "spot.spot"))
+    longer = met.select("part", "spot", F.struct("size", "node").alias("y"))
+    shorter = met.select(F.explode(F.array("part", F.col("part") + 1)).alias("part"), "spot", F.struct("size", "node").alias("x"))
+    pairs = (longer.join(shorter, ["part", "spot"]).where((F.col("x") < F.col("y")) & (F.col("x.size") * 100 >= F.col("y.size") * percent))
+             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
+    both = pairs.join(sets.toDF("one", "a"), "a").join(sets.toDF("other", "b"), "b")
+
+    def compare(batch: pa.RecordBatch) -> list[pa.Array]:
+        return [pa.array([likeness(x, y, percent / 100) for x, y in zip(batch["one"].to_pylist(), batch["other"].to_pylist(), strict=True)], pa.float64())]
+
+    return add_columns(both, "likeness double", compare, keep=["a", "b"]).where("likeness > 0")
+
+
+def fingerprinted(documents: DataFrame) -> DataFrame:
+    """(doc_id, fingerprint) of every document; null texts count as empty and have an empty one."""
+    return add_columns(documents.select("doc_id", "text"), "fingerprint string", lambda b: [pa.array(list(map(fingerprint, texts(b))), pa.string())], keep=["doc_id"])

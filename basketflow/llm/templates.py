@@ -6,6 +6,9 @@ template words of the benchmark is looked up in the documents by a hash join.
 Where windows meet, the values behind the placeholders are compared: within
 one copied question each value must always stand for the same other value, or
 the match is a coincidence of form.
+
+Some questions have no telling template: short ones, and those made of capitals or numbers.
+They are looked up word by word instead, without placeholders.
 """
 
 from __future__ import annotations
@@ -15,11 +18,14 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from basketflow.llm.components import saved
 from basketflow.llm.rows import add_columns, key_filter, may_have
 
 WINDOW = 8
 #: A window says little if fewer of its words than this are literal.
 LITERAL = 4
+#: Questions of fewer words than this are no more than a name or a figure and match nothing.
+SHORTEST = 3
 #: A question counts as leaked if a document holds so much of its windows.
 COVERAGE = 0.5
 REMEMBERED = 150_000
@@ -57,42 +63,73 @@ class TemplateWords(dict):
 KNOWN = TemplateWords()
 
 
-def windows(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of every template window, whether it has enough literal words, and where placeholders stand."""
+def templates(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A code for every word as it is, one for its place in the template, and where placeholders stand."""
     codes = np.fromiter(map(KNOWN.__getitem__, words), np.uint64, len(words))
     flags = codes & np.uint64(15)
     number = flags & np.uint64(DIGITS) > 0
-    inside = np.concatenate([[False], flags[:-1] & np.uint64(ENDS) == 0])
-    after = np.concatenate([[False], number[:-1]])
+    inside = np.concatenate([[False], flags[:-1] & np.uint64(ENDS) == 0])[:len(words)]
+    after = np.concatenate([[False], number[:-1]])[:len(words)]
     unit = (flags & np.uint64(MEASURE) > 0) & after
     name = (flags & np.uint64(CAPITAL) > 0) & inside & ~number & ~unit
-    codes = codes & ~np.uint64(15)
+    plain = codes & ~np.uint64(15)
+    codes = plain.copy()
     codes[number], codes[unit], codes[name] = NUMBER, UNIT, NAME
-    slots = number | unit | name
-    n = len(words) - WINDOW + 1
-    if n < 1:
-        return np.zeros(0, np.int64), np.zeros(0, bool), slots
-    total, filled = np.zeros(n, np.uint64), np.zeros(n, int)
-    for k in range(WINDOW):
-        total = (total ^ (total >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + codes[k:n + k]
-        filled += slots[k:n + k]
-    total = (total ^ (total >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (total ^ (total >> np.uint64(32))).view(np.int64), filled <= WINDOW - LITERAL, slots
-
-
-def found(texts: list[str | None], bits: np.ndarray | None) -> pa.Array:
-    """The telling windows of each text, with place and placeholder values; those that ``bits`` marks, if given."""
-    rows = []
-    for text in texts:
-        words = (text or "").split()
-        keys, telling, slots = windows(words) if len(words) >= WINDOW else (np.zeros(0, np.int64), np.zeros(0, bool), None)
-        if bits is not None and len(keys):
-            telling = telling & may_have(bits, keys)
-        rows.append([{"key": int(keys[i]), "at": int(i), "slots": [words[j].strip(EDGES).lower() for j in range(i, i + WINDOW) if slots[j]]}
-                     for i in np.flatnonzero(telling)])
-    return pa.array(rows, pa.list_(pa.struct([("key", pa.int64()), ("at", pa.int32()), ("slots", pa.list_(pa.string()))])))
+    return plain, codes, number | unit | name
 
 
+def windows(codes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every window of ``size`` codes."""
+    n = max(0, len(codes) - size + 1)
+    total = np.zeros(n, np.uint64)
+    for k in range(size):
+        total = (total ^ (total >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + codes[k:n + k]
+    total = (total ^ (total >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (total ^ (total >> np.uint64(32))).view(np.int64)
+
+
+def telling(slots: np.ndarray) -> np.ndarray:
+    """Which template windows have enough literal words."""
+    filled = np.append(0, np.cumsum(slots))
+    return filled[WINDOW:] - filled[:-WINDOW] <= WINDOW - LITERAL
+
+
+def hits(words: list[str], keys: np.ndarray, chosen: np.ndarray, slots: np.ndarray | None) -> list[dict]:
+    """The chosen windows with their place and the values behind their placeholders."""
+    return [{"key": int(keys[i]), "at": int(i), "slots": [] if slots is None else [words[j].strip(EDGES).lower() for j in range(i, i + WINDOW) if slots[j]]}
+            for i in np.flatnonzero(chosen)]
+
+
+def item_windows(text: str | None) -> tuple[int, list[dict]]:
+    """What to look a benchmark item up by: 0 and its telling template windows, or, where it has none, a size and its word windows."""
+    words = (text or "").split()
+    if len(words) < SHORTEST:
+        return 0, []
+    plain, codes, slots = templates(words)
+    if len(words) >= WINDOW and telling(slots).any():
+        return 0, hits(words, windows(codes, WINDOW), telling(slots), slots)
+    size = min(WINDOW, len(words))
+    keys = windows(plain, size)
+    return size, hits(words, keys, np.ones(len(keys), bool), None)
+
+
+def document_windows(text: str | None, bits: np.ndarray, sizes: list[int]) -> list[dict]:
+    """The windows of a text that ``bits`` marks: of its template, and of its words for each of ``sizes``."""
+    words = (text or "").split()
+    if len(words) < SHORTEST:
+        return []
+    plain, codes, slots = templates(words)
+    found = []
+    if len(words) >= WINDOW:
+        keys = windows(codes, WINDOW)
+        found = hits(words, keys, telling(slots) & may_have(bits, keys), slots)
+    for size in sizes:
+        keys = windows(plain, size)
+        found += hits(words, keys, may_have(bits, keys), None)
+    return found
+
+
+HIT = pa.list_(pa.struct([("key", pa.int64()), ("at", pa.int32()), ("slots", pa.list_(pa.string()))]))
 HITS = "hits array<struct<key:bigint,at:int,slots:array<string>>>"
 
 
@@ -100,17 +137,23 @@ def leaks(documents: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     """(doc_id, text_key, item_id, coverage) of every document and benchmark item it holds.
 
     ``coverage`` is the share of the item's windows found with consistent
-    placeholder values.  ``text_key`` is the document's ``xxhash64(text)``.  Items of
-    fewer than eight words, and null or empty texts, match nothing.
+    placeholder values.  ``text_key`` is the document's ``xxhash64(text)``.  Items without
+    a telling template are found by their words alone.  Items of fewer than
+    three words, and null or empty texts, match nothing.  Repeated rows count once.
     """
+    def looked_up(batch: pa.RecordBatch) -> list[pa.Array]:
+        sizes, found = zip(*map(item_windows, batch["text"].to_pylist()), strict=True)
+        return [pa.array(sizes, pa.int32()), pa.array(found, HIT)]
+
     items = benchmark.where("item_id is not null").select("item_id", "text").dropDuplicates()
-    items = (add_columns(items, HITS, lambda b: [found(b.column("text").to_pylist(), None)], keep=["item_id"])
-             .select("item_id", F.size("hits").alias("windows"), F.explode("hits").alias("hit"))
+    items = saved(add_columns(items, f"size int, {HITS}", looked_up, keep=["item_id"]))
+    sizes = sorted(r["size"] for r in items.where("size > 0").select("size").distinct().collect())  # at most a window's words
+    items = (items.select("item_id", F.size("hits").alias("windows"), F.explode("hits").alias("hit"))
              .select("item_id", "windows", "hit.key", F.col("hit.at").alias("item_at"), F.col("hit.slots").alias("item_slots")))
     shared = documents.sparkSession.sparkContext.broadcast(key_filter(items.select("key")))
 
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    hits = (add_columns(keyed, HITS, lambda b: [found(b.column("text").to_pylist(), shared.value)], keep=["doc_id", "text_key"])
+    hits = (add_columns(keyed, HITS, lambda b: [pa.array([document_windows(t, shared.value, sizes) for t in b["text"].to_pylist()], HIT)], keep=["doc_id", "text_key"])
             .select("doc_id", "text_key", F.explode("hits").alias("hit"))
             .select("doc_id", "text_key", "hit.key", (F.col("hit.at")).alias("at"), "hit.slots"))
     met = hits.join(items, "key").where(F.size("slots") == F.size("item_slots"))
@@ -125,7 +168,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
-    """``documents`` without those that hold a benchmark item."""
+    """``documents`` without those that hold a benchmark item; null and empty texts stay, and so do repeated rows."""
     texts = leaks(documents, benchmark, coverage).select("text_key").distinct()
     return documents.join(texts, F.xxhash64(documents["text"]) == texts["text_key"], "left_anti")
 
