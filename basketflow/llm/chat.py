@@ -13,13 +13,16 @@ original can be read back.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Words per window, and of the turns repeated before it.
+from basketflow.llm.bpe import vocabulary
+
+#: Size of a window, and of the turns repeated before it.
 BUDGET, HISTORY = 512, 128
 TURN, END, BREAK = "<|turn|>", "<|end|>", "<|n|>"
 TURNS = re.compile(r"<\|turn\|>([^\n]*)\n(.*?)<\|end\|>", re.S)
@@ -35,9 +38,13 @@ def unescape(text: str) -> str:
     return re.sub(r"<\|(\|+)", r"<\1", text)
 
 
-def size(turn: tuple[str, str]) -> int:
-    """Words of a turn, with one for its marks."""
-    return len(turn[1].split()) + 1
+def words_in(text: str) -> int:
+    return len(text.split())
+
+
+def tokens_in(ranks: bytes, text: str) -> int:
+    """Tokens of a text by the vocabulary of a rank file; ``partial(tokens_in, ranks)`` makes budgets count tokens."""
+    return len(vocabulary(ranks).encode(text)) // 4
 
 
 def formatted(turns: list[tuple[str, str]], repeated: int) -> tuple[str, list[dict]]:
@@ -60,8 +67,9 @@ def parse(text: str) -> list[tuple[str, str]]:
 class Windows:
     """Cuts a stream of turns; holds no more than one window."""
 
-    def __init__(self, budget: int, history: int) -> None:
+    def __init__(self, budget: int, history: int, length: Callable[[str], int]) -> None:
         self.budget, self.history = budget, history
+        self.size = lru_cache(maxsize=256)(lambda turn: length(turn[1]) + 1)  # one for the marks
         self.system: list[tuple[str, str]] = []
         self.turns: list[tuple[str, str]] = []
         self.repeated, self.total = 0, 0
@@ -69,27 +77,30 @@ class Windows:
     def add(self, turn: tuple[str, str]) -> Iterator[tuple[int, str, list[dict]]]:
         if turn[0] == "system" and not self.turns:
             self.system = [turn]
-        if len(self.turns) > self.repeated and self.total + size(turn) > self.budget:
+        if len(self.turns) > self.repeated and self.total + self.size(turn) > self.budget:
             yield from self.close()
-            context, room = [], min(self.history, self.budget - size(turn) - sum(map(size, self.system)))
+            context, room = [], min(self.history, self.budget - self.size(turn) - sum(map(self.size, self.system)))
             for old in reversed(self.turns[len(self.system):]):
-                room -= size(old)
+                room -= self.size(old)
                 if room < 0:
                     break
                 context.insert(0, old)
             self.turns = self.system + context
-            self.repeated, self.total = len(self.turns), sum(map(size, self.turns))
+            self.repeated, self.total = len(self.turns), sum(map(self.size, self.turns))
         self.turns.append(turn)
-        self.total += size(turn)
+        self.total += self.size(turn)
 
     def close(self) -> Iterator[tuple[int, str, list[dict]]]:
         if len(self.turns) > self.repeated:
             yield (self.repeated, *formatted(self.turns, self.repeated))
 
 
-def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
+def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY, length: Callable[[str], int] = words_in) -> DataFrame:
     """(conv_id, window, repeated, formatted, loss) from one row per turn.
 
+    ``length`` measures a text for the ``budget`` of a window and for the ``history`` repeated in it: in words, or
+    in tokens (see ``tokens_in``), which also bounds texts that are written without spaces.
+
     Turns are taken in the order of ``turn`` (ties: role, text).  ``repeated``
     counts the leading turns that earlier windows hold too; ``loss`` has the
     spans, in characters, that are training targets.  A turn over the budget
@@ -121,7 +132,7 @@ def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int =
                 if state is None or conv != at:
                     if state:
                         put(state.close())
-                    at, state, number = conv, Windows(budget, history), 0
+                    at, state, number = conv, Windows(budget, history, length), 0
                 put(state.add((role or "", text or "")))
             yield batch_of()
         if state:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,21 +64,21 @@ class ToxicModel:
     def __post_init__(self) -> None:
         self.heads = {head(f) for f in self.weights}
 
-    def hits(self, text: str) -> set[str]:
-        """The features of ``text`` that have a weight."""
+    def hits(self, found: Iterable[str]) -> set[str]:
+        """The features of a text's distinct words that have a weight."""
         heads, weights = self.heads, self.weights
-        near = [w for w in words(text) if w[:SHORTEST] in heads]
+        near = [w for w in found if w[:SHORTEST] in heads]
         return {f for w in near for f in features(w) if f in weights}
 
     def score(self, text: str) -> float:
-        x = self.bias + sum(self.weights[f] for f in sorted(self.hits(text)))
+        x = self.bias + sum(self.weights[f] for f in sorted(self.hits(words(text))))
         return float(1 / (1 + np.exp(-np.clip(x, -60, 60))))
 
 
-def telling(toxic: list[str], unlabelled: list[str], most: int) -> list[str]:
+def telling(toxic: list[list[str]], unlabelled: list[list[str]], most: int) -> list[str]:
     """Features of at least three toxic texts, three times as frequent there as in
     unlabelled text and more frequent than chance explains (five standard deviations)."""
-    p = Counter(f for text in toxic for f in {f for w in words(text) for f in features(w)})
+    p = Counter(f for text in toxic for f in {f for w in text for f in features(w)})
     p = {f: c for f, c in p.items() if c >= 3}
     any_of = ToxicModel(p, 0)
     u = Counter(f for text in unlabelled for f in any_of.hits(text))
@@ -86,8 +87,8 @@ def telling(toxic: list[str], unlabelled: list[str], most: int) -> list[str]:
     return sorted((f for f, z in found.items() if z >= 5), key=lambda f: (-found[f], f))[:most]
 
 
-def fit(toxic: list[str], unlabelled: list[str], prior: float, steps: int = 300, most: int = FEATURES) -> ToxicModel:
-    """Minimise the non-negative positive-unlabelled risk of a linear model by Adam.
+def fit(toxic: list[list[str]], unlabelled: list[list[str]], prior: float, steps: int = 300, most: int = FEATURES) -> ToxicModel:
+    """Minimise the non-negative positive-unlabelled risk of a linear model by Adam; texts are given as their distinct words.
 
     Without toxic examples every text gets a score near zero.
     """
@@ -142,8 +143,10 @@ def train(documents: DataFrame, labels: DataFrame, usable: Column | None = None,
     rest = documents.where(usable).select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(unlabelled_most)
     drawn = (positive.select("doc_id", F.lit(1).alias("toxic"))
              .unionByName(rest.select("doc_id", F.lit(0).alias("toxic"))).distinct())
-    got = documents.select("doc_id", "text").join(drawn, "doc_id").select("toxic", "text").collect()
-    sides = [sorted(r.text or "" for r in got if r.toxic == k) for k in (1, 0)]
+    chosen = documents.select("doc_id", "text").join(drawn, "doc_id").select("toxic", "text")
+    # Distinct words, not whole texts, go to the driver.
+    got = add_columns(chosen, "words array<string>", lambda b: [pa.array([sorted(words(t)) for t in texts(b)], pa.list_(pa.string()))], keep=["toxic"]).collect()
+    sides = [sorted(r.words for r in got if r.toxic == k) for k in (1, 0)]
     return fit(*sides, share if prior is None else prior)
 
 

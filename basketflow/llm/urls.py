@@ -72,8 +72,9 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFra
 
     fits = seen.join(index, "token").where(F.expr("address rlike pattern"))
     best = fits.groupBy("url").agg(F.min(F.struct((-F.length("rule")).alias("size"), "rule", "verdict")).alias("best"))
-    return (pages.join(best, "url", "left")
-            .select(*[F.col(f"`{c}`") for c in pages.columns], host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
+    # The page's own columns travel in a struct, whatever their names.
+    return (pages.select("url", F.struct("*").alias("page")).join(best, "url", "left")
+            .select("page.*", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
                     F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict")))
 
 

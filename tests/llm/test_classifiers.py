@@ -48,4 +48,4 @@ def test_forward_backward_equals_enumeration():
 def test_words_are_found_behind_any_sign():
     model = toxicity.ToxicModel({"bad": 1.0, "awful": 1.0}, 0.0)
     for text in ("bad awful", "\u201cbad\u201d \u00abawful\u00bb", "\u00a1bad! \u00bfawful?", "bad: awful;", "1bad2awful"):
-        assert model.hits(text) == {"bad", "awful"}, text
+        assert model.hits(toxicity.words(text)) == {"bad", "awful"}, text

@@ -2,10 +2,12 @@ import hashlib
 import random
 import re
 import uuid
+from functools import partial
 
 from pyspark.sql import functions as F
 
 from basketflow.llm import chat, urls, warc
+from basketflow.llm.bpe import read_ranks
 from basketflow.session import work_path
 from tests.llm.frames import odd_documents
 
@@ -43,7 +45,7 @@ def test_chat_windows_round_trip(spark):
     for r in windows.where("conv_id = 1").collect():
         parsed = chat.parse(r.formatted)
         assert parsed[0] == ("system", "be kind")
-        assert sum(map(chat.size, parsed)) <= 100 or len(parsed) == r.repeated + 1
+        assert sum(chat.words_in(text) + 1 for _, text in parsed) <= 100 or len(parsed) == r.repeated + 1
         texts[r.window] = [chat.unescape(r.formatted[s.start:s.start + s.length]) for s in r.loss]
     assert [t for k in sorted(texts) for t in texts[k]] == [t for c, _, role, t in turns if c == 1 and role == "assistant"]
     found = {r.conv_id: r for r in chat.read_back(windows).collect()}
@@ -93,3 +95,20 @@ def test_archive_of_repeated_pages(spark, small_root):
         again = len(payload) >= 1000 and newest[html] != page
         assert (r.payload_bytes, r.digest, r.refers_to) == (len(payload), hashlib.sha1(payload).hexdigest(), newest[html] if again else None)
         assert (r.record_type, bytes(r.payload)) == (("revisit", b"") if again else ("response", payload))
+
+
+def test_windows_bounded_by_tokens(spark):
+    """Japanese without spaces is one word per turn, but many tokens."""
+    turns = spark.createDataFrame([(1, k, ("user", "assistant")[k % 2], "日本語の文章です。" * 8) for k in range(20)], "conv_id long, turn int, role string, text string")
+    ranks = read_ranks()
+    assert chat.chat_windows(turns).count() == 1
+    windows = chat.chat_windows(turns, 512, 128, partial(chat.tokens_in, ranks)).collect()
+    assert len(windows) > 2 and all(sum(chat.tokens_in(ranks, t) + 1 for _, t in chat.parse(w.formatted)) <= 512 for w in windows)
+    assert sum(len(w.loss) for w in windows) == 10
+
+
+def test_pages_keep_their_columns(spark):
+    page = spark.createDataFrame([(1, "http://a.net/x", "my best", "my page", "my token")], "page_id long, url string, best string, page string, token string")
+    found = urls.judge(page, urls.rule_table(spark, urls.PAGE_RULES)).first()
+    assert (found.best, found.page, found.token, found.verdict) == ("my best", "my page", "my token", "block")
+    assert urls.judge(page.limit(0), urls.rule_table(spark, urls.PAGE_RULES)).count() == 0
