@@ -264,10 +264,14 @@ def near_duplicate_documents_job(spark: SparkSession, root: str) -> DataFrame:
 def one_of_each(documents: DataFrame, width: int = WORDS, percent: int = 80) -> DataFrame:
     """``documents`` with one row of each group of near duplicates, the one with the smallest doc_id.
 
-    Rows are told apart by doc_id and text together, so rows that share a doc_id, or have none,
-    are compared like all others.  Documents without words have no near duplicates and stay.  Of rows with
+    Where doc_ids are missing or repeated, rows are told apart by doc_id and text together, so
+    that they are compared like all others.  Documents without words have no near duplicates and stay.  Of rows with
     the same doc_id and text one stays, the first in the order of their columns.
     """
+    unusable = documents.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1 or doc_id is null")
+    if unusable.isEmpty():
+        ids = saved(near_duplicates(documents, width, percent).where("kept").select("doc_id"))
+        return documents.join(ids, "doc_id", "left_semi").select(documents.columns)
     number = F.xxhash64("doc_id", "text")
     named = documents.select(number.alias("number"), "doc_id").groupBy("number").agg(F.min("doc_id").alias("name"), F.count("*").alias("rows"))
     groups = near_duplicates(documents.select(number.alias("doc_id"), "text"), width, percent).select(F.col("doc_id").alias("number"), "component_id").distinct()
