@@ -372,3 +372,11 @@ SELECT OrderItemID, OrderID, ProductID, Price::DECIMAL(18,2) AS Price, Quantity:
        Status, Name
 FROM clean
 """
+
+COLUMN_BOUNDS_SQL = r"""
+SELECT i.*, h.*, p.*
+FROM (SELECT max(OrderItemID) AS max_order_item_id, min(Price) AS min_price, max(Price) AS max_price FROM order_items) i,
+  (SELECT max(OrderID) AS max_order_id, min(OrderDate) AS first_order_date, max(OrderDate) AS last_order_date FROM order_headers) h,
+  (SELECT max(TransactionID) AS max_transaction_id, min(TransactionDate) AS first_payment_date,
+     max(TransactionDate) AS last_payment_date FROM payments) p
+"""

@@ -3,7 +3,7 @@ summaries, price quantiles and referential integrity of the raw tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions.standardize import location_key, order_status
@@ -81,6 +81,36 @@ def shopper_order_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return shopper_order_summary(t.order_headers, t.order_items, t.behavior_events)
 
 
+def customer_retention(headers: DataFrame) -> DataFrame:
+    """Per month of first order (``cohort``) and later month: how many of its customers order, how often and for how much.
+
+    Every month up to the latest order has a row, also without orders.
+    Orders are summed per customer and month first, so a customer with very
+    many orders is a few rows before its first month is looked up.
+    """
+    month = F.trunc("OrderDate", "month")
+    monthly = headers.groupBy("CustomerID", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum("TotalAmount").alias("_revenue"))
+    cohort = F.min("month").over(Window.partitionBy("CustomerID"))
+    activity = monthly.withColumn("cohort", cohort).groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("active"), F.sum("_orders").alias("orders"), F.sum("_revenue").alias("revenue"))
+    latest = headers.agg(F.max(month)).scalar()
+    # One row per cohort: all of its customers order in its first month.
+    months = activity.where(F.col("cohort") == F.col("month")).select(
+        "cohort", F.col("active").alias("customers"),
+        F.explode(F.sequence(F.col("cohort"), latest, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    none = F.lit(0)
+    return months.join(activity, ["cohort", "month"], "left").select(
+        "cohort", "month", "customers", F.coalesce("active", none).alias("active"), F.coalesce("orders", none).alias("orders"),
+        F.coalesce("revenue", none).cast("decimal(28,2)").alias("revenue"),
+        (F.coalesce("active", none) / F.col("customers")).alias("share"))
+
+
+def customer_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    """Customers by month of first order, and how many still order in each later month."""
+    return customer_retention(Tables(spark, root).order_headers)
+
+
 def price_quantiles(items: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile line price per product (mergeable sketches)."""
     priced = items.where(F.col("Price").isNotNull())
@@ -186,3 +216,18 @@ REFERENTIAL_INTEGRITY_SQL = "\nUNION ALL\n".join(
     f"count(*) FILTER (WHERE r.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {dst} d WHERE d.{key} = r.{col})) AS orphans, "
     f"count(*) FILTER (WHERE r.{col} IS NULL) AS null_refs FROM {src} r"
     for name, src, col, dst, key in REFERENCES)
+
+CUSTOMER_RETENTION_SQL = r"""
+WITH o AS (
+  SELECT *, date_trunc('month', OrderDate)::DATE AS month,
+    date_trunc('month', min(OrderDate) OVER (PARTITION BY CustomerID))::DATE AS cohort
+  FROM order_headers
+), c AS (
+  SELECT cohort, count(DISTINCT CustomerID) AS customers FROM o GROUP BY 1
+), g AS (
+  SELECT cohort, customers, unnest(generate_series(cohort::TIMESTAMP, (SELECT max(month) FROM o)::TIMESTAMP, INTERVAL 1 MONTH))::DATE AS month FROM c
+)
+SELECT g.cohort, g.month, any_value(customers) AS customers, count(DISTINCT CustomerID) AS active, count(OrderID) AS orders,
+  coalesce(sum(TotalAmount), 0) AS revenue, count(DISTINCT CustomerID) / any_value(customers) AS share
+FROM g LEFT JOIN o USING (cohort, month) GROUP BY ALL
+"""

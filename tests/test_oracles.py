@@ -40,6 +40,8 @@ CASES = [
     (events.shopping_sessions_job, events.SHOPPING_SESSIONS_SQL),
     (events.purchase_log_reconciliation_job, events.PURCHASE_LOG_RECONCILIATION_SQL),
     (orders.products_bought_together_job, orders.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (orders.column_bounds_job, orders.COLUMN_BOUNDS_SQL),
+    (reports.customer_retention_job, reports.CUSTOMER_RETENTION_SQL),
 ]
 
 
