@@ -10,6 +10,8 @@ from basketflow.session import shared_root
 
 #: A longer break between two actions of a customer starts a new session.
 SESSION_GAP_MINUTES = 30
+#: A product left in the cart for this long is worth a reminder.
+REMINDER_HOURS = 24
 #: Products of one order that are paired in one task.
 PAIRED_PRODUCTS = 1000
 
@@ -99,3 +101,27 @@ def purchase_log_reconciliation(events: DataFrame, items: DataFrame, headers: Da
     state = (F.when(F.col("ordered") == 0, "log only").when(F.col("logged") == 0, "orders only")
              .when(F.col("logged") == F.col("ordered"), "agree").otherwise("differ"))
     return counted.withColumn("state", state)
+
+
+def cart_actions(events: DataFrame) -> DataFrame:
+    """What decides about reminders: when a customer put a product into the cart (``added``), took it out or bought it."""
+    return events.where(F.col("ActionType").isin("add_to_cart", "remove_from_cart", "purchase") & F.col("ProductID").isNotNull()).select(
+        "CustomerID", "ProductID", "ReceivedAt", (F.col("ActionType") == "add_to_cart").alias("added"))
+
+
+def left_in_cart(actions: DataFrame, hours: int = REMINDER_HOURS) -> DataFrame:
+    """Products added to the cart (``added_at``) with no other action on them up to ``due_at``, ``hours`` later.
+
+    A removal or purchase at the very moment of adding or of ``due_at`` counts;
+    repeated rows count once.  A customer's actions on one product are looked
+    at in blocks of ``hours``, each with a copy of the next block, so that even
+    a pair holding much of the log spreads over tasks.
+    """
+    moments = actions.groupBy("CustomerID", "ProductID", "ReceivedAt").agg(F.every("added").alias("_only_added"))
+    block = F.floor(wall_clock_micros("ReceivedAt") / (hours * 3_600_000_000))
+    copies = moments.withColumn("_own", block).withColumn("_block", F.explode(F.array(F.col("_own"), F.col("_own") - 1)))
+    following = F.lead("ReceivedAt").over(Window.partitionBy("CustomerID", "ProductID", "_block").orderBy("ReceivedAt"))
+    due = F.col("ReceivedAt") + F.expr(f"INTERVAL {int(hours)} HOURS")
+    return (copies.withColumn("_next", following).withColumn("due_at", due)
+            .where((F.col("_block") == F.col("_own")) & F.col("_only_added") & (F.col("_next").isNull() | (F.col("_next") > F.col("due_at"))))
+            .select("CustomerID", "ProductID", F.col("ReceivedAt").alias("added_at"), "due_at"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,14 @@ from basketflow.operators import events as event_ops
 from basketflow.operators import orders as ops
 from basketflow.operators.baskets import products_bought_together
 from basketflow.operators.buyers import buyer_segments
+from basketflow.operators.demand import demand_forecast
 from basketflow.session import shared_root
 from basketflow.sources.files import ensure_separate
 from basketflow.sources.tables import Tables
 
 DEFAULT_SEED = 42
+# The first week that stock is planned for.
+FORECAST_START = datetime.date(2024, 12, 2)
 
 ORDERS_MASTER_COLUMNS = ["OrderItemID", "OrderID", "ProductID", "Price", "Quantity", "CustomerID",
                          "OrderDate", "Count", "TotalAmount", "Status", "Name"]
@@ -373,6 +378,13 @@ SELECT OrderItemID, OrderID, ProductID, Price::DECIMAL(18,2) AS Price, Quantity:
 FROM clean
 """
 
+
+def demand_forecast_job(spark: SparkSession, root: str, start: datetime.date = FORECAST_START) -> DataFrame:
+    """Units of each product expected to be ordered in each of the four weeks from ``start``, a Monday."""
+    t = Tables(spark, root)
+    return demand_forecast(t.products, t.order_items, t.order_headers, start)
+
+
 COLUMN_BOUNDS_SQL = r"""
 SELECT i.*, h.*, p.*
 FROM (SELECT max(OrderItemID) AS max_order_item_id, min(Price) AS min_price, max(Price) AS max_price FROM order_items) i,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.text import Lexicon, WordLists, clean_text, terms, with_sentiment
 from basketflow.operators import textmodels as tm
+from basketflow.operators.stars import star_estimates
 from basketflow.session import shared_root, work_path
 from basketflow.sources.tables import Tables
 
@@ -249,3 +250,11 @@ def review_models_job(spark: SparkSession, root: str, model_path: str | None = N
     model_path = model_path or work_path(spark, "review-models")
     fit_review_models(spark, root, model_path)
     return labelled_reviews(spark, root, model_path)
+
+
+def review_star_estimates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stars that each review's words suggest, beside the stars it was given; null without text."""
+    t = Tables(spark, root)
+    vectors, _ = review_vectors(t)
+    estimates = star_estimates(vectors.select("ReviewID", "Ratings", "features")).select("ReviewID", "estimate")
+    return t.product_reviews.select("ReviewID", "OrderItemID", "Ratings").join(estimates, "ReviewID", "left")
