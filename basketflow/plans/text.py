@@ -23,8 +23,11 @@ def cleaned_reviews(t: Tables) -> DataFrame:
 
 
 def review_documents(reviews: DataFrame) -> DataFrame:
-    """Reviews with non-null cleaned text and their term arrays."""
-    return reviews.where(F.col("CleanedReviews").isNotNull()).withColumn("_terms", terms("CleanedReviews"))
+    """Reviews with text and their term arrays.
+
+    The raw text is asked for, since a filter on the cleaned text would have Spark clean it once more.
+    """
+    return reviews.where(F.col("Reviews").isNotNull()).withColumn("_terms", terms("CleanedReviews"))
 
 
 def clean_reviews_job(spark: SparkSession, root: str) -> DataFrame:

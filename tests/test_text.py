@@ -201,6 +201,11 @@ def test_large_word_table_gives_same_text(spark, root):
     assert a == b
 
 
+def test_documents_are_cleaned_once(spark, small_root):
+    docs = jobs.review_documents(jobs.cleaned_reviews(Tables(spark, small_root)))
+    assert docs._jdf.queryExecution().optimizedPlan().toString().count("array_join") == 1
+
+
 def test_kmeans_recovers_planted_groups(spark):
     # Five made-up vocabularies; every document draws its words from one of them.
     groups = [["apple", "banana", "cherry"], ["drill", "hammer", "wrench"], ["violin", "cello", "flute"],
