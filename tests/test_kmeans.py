@@ -43,3 +43,14 @@ def test_nearest_centre_and_distance(spark):
     got = with_nearest(vectors(spark, [(0, 0), (3, 4), (1, 0), (0, 0, 2)]), [[2.0, 0.0], [0.0, 0.0]]).orderBy("id").collect()
     assert [(r.Cluster, round(r.distance, 9)) for r in got] == [(1, 0.0), (0, round(17 ** 0.5, 9)), (0, 1.0), (1, 2.0)]
     assert [r.Cluster for r in with_nearest(vectors(spark, [(1, 2)]), []).collect()] == [None]
+
+
+def test_sums_of_filled_vectors_and_the_first_of_equal_centres(spark):
+    points = np.random.default_rng(3).integers(1, 4, (500, 3)).astype(float)
+    blocks = kmeans.packed(vectors(spark, points).repartition(2), "features")
+    centres = np.array([[[1, 1, 1], [3, 3, 3], [3, 3, 3]]], float)
+    (moved,), _ = kmeans.moved_centres(blocks, centres)
+    far = ((points - 1) ** 2).sum(axis=1) > ((points - 3) ** 2).sum(axis=1)
+    assert np.allclose(moved, [points[~far].mean(axis=0), points[far].mean(axis=0), [3, 3, 3]])
+    values = np.random.default_rng(4).integers(0, 3, (5, 2, 40))
+    assert (kmeans.first_lowest(values) == values.argmin(axis=0)).all()
