@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.functions.text import Lexicon, WordLists, clean_text, terms, with_sentiment
+from basketflow.functions.text import Lexicon, WordLists, clean_batches, clean_text, terms, with_batch_sentiment, with_sentiment
 from basketflow.operators import textmodels as tm
 from basketflow.operators.stars import star_estimates
 from basketflow.session import shared_root, work_path
@@ -22,6 +22,11 @@ def cleaned_reviews(t: Tables) -> DataFrame:
     return t.product_reviews.withColumn("CleanedReviews", clean_text("Reviews", words))
 
 
+def batch_cleaned_reviews(t: Tables) -> DataFrame:
+    """The rows of :func:`cleaned_reviews`, made faster by Python workers, for jobs that use such workers anyway."""
+    return t.product_reviews.withColumn("CleanedReviews", clean_batches("Reviews", WordLists.from_table(t.word_forms)))
+
+
 def review_documents(reviews: DataFrame) -> DataFrame:
     """Reviews with text and their term arrays.
 
@@ -46,7 +51,7 @@ def review_vectors(t: Tables):
     # Cleaned once and checkpointed: the vocabulary, the document frequencies
     # and the vectors all read it, and callers may keep the result.
     shared_root(t.spark)
-    docs = review_documents(cleaned_reviews(t)).checkpoint(eager=True)
+    docs = review_documents(batch_cleaned_reviews(t)).checkpoint(eager=True)
     model = tm.TfidfModel.fit(docs, "_terms")
     return model.vectors(docs, "_terms"), model
 
@@ -92,7 +97,7 @@ def review_clusters(t: Tables, model_path: str | None = None):
     """(assignments, ClusterModel, vectors) of the reviews, by the model saved at ``model_path`` or else a new one."""
     if model_path:
         saved = tm.ClusterModel.load(t.spark, model_path)
-        vectors = saved.tfidf.vectors(review_documents(cleaned_reviews(t)), "_terms")
+        vectors = saved.tfidf.vectors(review_documents(batch_cleaned_reviews(t)), "_terms")
         return saved.assign(vectors).select("ReviewID", "Cluster"), saved, vectors
     vectors, model = review_vectors(t)
     assigned, centres = tm.fit_kmeans(vectors, "ReviewID")
@@ -171,7 +176,7 @@ def review_cluster_scoring(spark: SparkSession, root: str, model_path: str,
     """Score reviews submitted at or after ``cutoff`` with the model saved at ``model_path``."""
     t = Tables(spark, root)
     model = tm.ClusterModel.load(spark, model_path)
-    reviews = cleaned_reviews(t).where(F.col("SubmittedAt") >= F.lit(cutoff).cast("timestamp_ntz"))
+    reviews = batch_cleaned_reviews(t).where(F.col("SubmittedAt") >= F.lit(cutoff).cast("timestamp_ntz"))
     docs = reviews.withColumn("_terms", F.coalesce(terms("CleanedReviews"), F.array().cast("array<string>")))
     scored = model.assign(model.tfidf.vectors(docs, "_terms"))
     null_text = F.col("CleanedReviews").isNull()
@@ -183,7 +188,7 @@ def fit_review_cluster_model(spark: SparkSession, root: str, model_path: str,
                              cutoff: str = SCORING_CUTOFF) -> tm.ClusterModel:
     """Fit the review-cluster model on reviews submitted before ``cutoff`` and save it."""
     t = Tables(spark, root)
-    docs = review_documents(cleaned_reviews(t).where(F.col("SubmittedAt") < F.lit(cutoff).cast("timestamp_ntz")))
+    docs = review_documents(batch_cleaned_reviews(t).where(F.col("SubmittedAt") < F.lit(cutoff).cast("timestamp_ntz")))
     shared_root(spark)
     docs = docs.checkpoint(eager=True)
     tfidf = tm.TfidfModel.fit(docs, "_terms")
@@ -205,12 +210,14 @@ def segment_profiles_job(spark: SparkSession, root: str, model_path: str | None
     t = Tables(spark, root)
     assigned, model, vectors = review_clusters(t, model_path)
     members = assigned.select("ReviewID", "Cluster")
-    scored = scored_reviews(t).select("ReviewID", "OrderItemID", "Ratings", "compound")
+    # The documents behind the vectors hold the cleaned text.
+    texts = vectors.select("ReviewID", "OrderItemID", "Ratings", "CleanedReviews")
+    scored = with_batch_sentiment(texts, "CleanedReviews", Lexicon.from_table(t.sentiment_lexicon)).drop("CleanedReviews", "neg", "neu", "pos")
     stats = members.join(scored, "ReviewID").groupBy("Cluster").agg(
         F.count(F.lit(1)).alias("reviews"), F.count_distinct("OrderItemID").alias("lines"),
         F.avg("Ratings").alias("mean_rating"), F.avg("compound").alias("mean_compound"))
-    weights = (model.tfidf.long_form(vectors, "ReviewID").join(members, "ReviewID")
-               .groupBy("Cluster", "term").agg(F.sum("weight").alias("_w")))
+    labelled = vectors.select("ReviewID", "features").join(members, "ReviewID")
+    weights = model.tfidf.long_form(labelled, "Cluster").groupBy("Cluster", "term").agg(F.sum("weight").alias("_w"))
     top = weights.groupBy("Cluster").agg(
         F.slice(F.sort_array(F.collect_list(F.struct((-F.col("_w")).alias("k"), F.col("term")))), 1, 5).alias("_top"))
     return (stats.join(top.select("Cluster", F.transform("_top", lambda s: s["term"]).alias("top_terms")), "Cluster", "left")
@@ -239,7 +246,7 @@ def labelled_reviews(spark: SparkSession, root: str, model_path: str) -> DataFra
     clusters = tm.ClusterModel.load(spark, f"{model_path}/clusters")
     lda, _ = load_topic_model(spark, f"{model_path}/topics")
     # Both models were fitted on one vocabulary, so one set of vectors serves both.
-    docs = cleaned_reviews(Tables(spark, root)).withColumn("_terms", F.coalesce(terms("CleanedReviews"), F.array().cast("array<string>")))
+    docs = batch_cleaned_reviews(Tables(spark, root)).withColumn("_terms", F.coalesce(terms("CleanedReviews"), F.array().cast("array<string>")))
     scored = lda.transform(clusters.assign(clusters.tfidf.vectors(docs, "_terms")))
     shares, has_text = vector_to_array("_topics"), F.col("CleanedReviews").isNotNull()
     known = has_text & F.exists(tm.entries("features"), lambda e: e["value"] != 0)

@@ -5,12 +5,13 @@ used only to check the Spark expressions row by row.
 """
 
 import math
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from basketflow.functions.text import Lexicon, WordLists, clean_text, dictionary, terms, with_sentiment
+from basketflow.functions.text import Lexicon, WordLists, clean_batches, clean_text, dictionary, terms, with_batch_sentiment, with_sentiment
 from basketflow.operators import textmodels as tm
 from basketflow.plans import text as jobs
 from basketflow.sources.tables import Tables
@@ -262,3 +263,20 @@ def test_dictionary_finds_every_word(spark):
     rows = spark.createDataFrame([(w,) for w in [*words, "other", None]], "word string")
     got = {r.word: r.value for r in rows.select("word", dictionary(words, "double")(F.col("word")).alias("value")).collect()}
     assert got == words | {"other": None, None: None}
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_batches_give_the_same_text_and_sentiment(spark, dataset):
+    t = Tables(spark, data_root(dataset))
+    words, lexicon = WordLists.from_table(t.word_forms), Lexicon.from_table(t.sentiment_lexicon)
+    # Made-up texts: every character of the basic plane between letters, and chains of words that change each other's valence.
+    odd = [f"a{chr(c)}B cannot {chr(c)}" for c in range(1, 0x10000) if not 0xD800 <= c < 0xE000] + ["", " ", "cannot", None]
+    listed = [*lexicon.valence, *lexicon.kind, "a", "lamp"]
+    draw = random.Random(5)
+    odd += [" ".join(draw.choices(listed, k=12)) for _ in range(2000)]
+    texts = t.product_reviews.select("Reviews").union(spark.createDataFrame([(x,) for x in odd], "Reviews string"))
+    for r in texts.select("Reviews", clean_text("Reviews", words).alias("a"), clean_batches("Reviews", words).alias("b")).collect():
+        assert r.a == r.b, r.Reviews
+    columns = ["Reviews", "neg", "neu", "pos", "compound"]
+    one, other = (sorted(map(repr, scored(texts, "Reviews", lexicon).select(columns).collect())) for scored in (with_sentiment, with_batch_sentiment))
+    assert one == other
