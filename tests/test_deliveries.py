@@ -5,6 +5,8 @@ import datetime
 import pytest
 
 from basketflow.operators.deliveries import current_loads, delivered_months, load_delivery, stored_rows
+from basketflow.operators.shoppers import customer_behavior, kept_shoppers, with_shoppers
+from tests.frames import table
 
 JANUARY, FEBRUARY = datetime.date(2024, 1, 1), datetime.date(2024, 2, 1)
 
@@ -47,3 +49,18 @@ def test_a_stopped_load_is_not_seen(spark, tmp_path):
         load_delivery(rows(spark, 1), str(root), JANUARY)
         assert content(spark, str(root)) == [(JANUARY, 1)]
         assert current_loads(spark, str(root))["2024-01-01"].endswith(f"load={3 + 2 * step}")
+
+
+def test_kept_shoppers_are_not_shuffled_again(spark):
+    """Only the events are; the rows are those of a join with the shoppers as they are stored."""
+    shoppers = table(spark, "shoppers", [dict(CustomerID=c, City=f"City {c}") for c in range(50)])
+    events = table(spark, "behavior_events", [dict(CustomerID=c % 60, ProductID=c, ActionType="view") for c in range(200)])
+    kept = kept_shoppers(shoppers)
+    try:
+        kept.count()
+        joined = with_shoppers(events, kept.hint("merge"))
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and plan.count("ENSURE_REQUIREMENTS") == 1
+        assert sorted(joined.collect(), key=str) == sorted(customer_behavior(shoppers, events).collect(), key=str)
+    finally:
+        kept.unpersist()
