Shopping sessions: order each customer's events by day, in one shuffle

Symptom: shopping_sessions shuffled about 11 times the size of its compressed input, as every event went through several joins and groupings by customer, hour and session.
Evidence: On 3.0 million events it wrote 696 MB and read 837 MB of shuffle data, read the log twice, and took 1,437 CPU seconds a GB.
Fix: Sessions are found and added up where a customer's day lies together; only customers' days that share a session across midnight are shuffled again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1487 -> 863 s, shuffle 7.29 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.62 GB, longest task 38 -> 19 s, peak JVM execution memory of a task 738 -> 403 MB; at 6 GB of input CPU 7667 -> 3605 s, shuffle 44.55 -> 13.62 GB, spill 0.00 -> 0.00 GB, read 7.39 -> 3.70 GB, longest task 56 -> 19 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 1 GB of input CPU 1422 -> 879 s, shuffle 6.64 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 0.60 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 772 -> 403 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions.times import parse_event_time, wall_clock_micros
@@ -21,49 +21,67 @@ def session_starts(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
 
     An event continues the session of the customer's previous event if at most
     ``gap_minutes`` lie between them.  One customer may hold a large share of the log, so
-    events are ordered hour by hour; what an hour needs from earlier ones (the last
-    event and the last start) is looked up among one row per customer and hour.
+    events are ordered day by day.  Only days with events near midnight can share a session
+    with another day; those are compared with one row per customer and day.
+    Adds ``day`` and ``overnight``, which is false where all sessions of the customer's
+    day lie within it.  Events without a customer or time are left out.
     """
-    gap = gap_minutes * 60_000_000
-    timed = events.withColumn("_at", wall_clock_micros("EventTime")).withColumn("_hour", F.floor(F.col("_at") / 3_600_000_000))
-    earlier = Window.partitionBy("CustomerID").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    in_hour = Window.partitionBy("CustomerID", "_hour").orderBy("_at")
-
-    def starts(previous: Column) -> Column:
-        return F.when(previous.isNull() | (F.col("_at") - previous > gap), F.struct("_at", "EventTime"))
-
-    hours = timed.groupBy("CustomerID", "_hour").agg(F.max("_at").alias("_last"))
-    before = hours.select("CustomerID", "_hour", F.max("_last").over(earlier).alias("_before"))
-    marked = (timed.join(before, ["CustomerID", "_hour"])
-              .withColumn("_start", starts(F.coalesce(F.lag("_at").over(in_hour), F.col("_before")))))
-    open_hours = marked.groupBy("CustomerID", "_hour").agg(F.max("_start").alias("_newest"))
-    carried = open_hours.select("CustomerID", "_hour", F.max("_newest").over(earlier).alias("_carried"))
-    # Events of the same instant are in one session; the range frame takes them together.
-    so_far = in_hour.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return (marked.join(carried, ["CustomerID", "_hour"])
-            .withColumn("session_start", F.coalesce(F.max("_start").over(so_far), F.col("_carried"))["EventTime"])
-            .drop("_at", "_hour", "_before", "_start", "_carried"))
+    gap, one_day = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES"), F.expr("INTERVAL 1 DAY")
+    in_day = Window.partitionBy("CustomerID", "day").orderBy("EventTime")
+    timed = events.withColumn("day", F.to_date("EventTime")).where("CustomerID IS NOT NULL AND day IS NOT NULL")
+    after_break = F.when(F.col("EventTime") > F.lag("EventTime").over(in_day) + gap, F.col("EventTime"))
+    # Null until the first break of the day.
+    marked = (timed.withColumn("_break", after_break).withColumn("_break", F.max("_break").over(in_day))
+              .withColumn("_first", F.min("EventTime").over(in_day)))
+
+    midnight = F.col("day").cast("timestamp_ntz")
+    near_midnight = (marked.groupBy("CustomerID", "day")
+                     .agg(F.min("EventTime").alias("_from"), F.max("EventTime").alias("_to"), F.max("_break").alias("_newest"))
+                     .where((F.col("_from") <= midnight + gap) | (F.col("_to") + gap >= midnight + one_day)))
+    by_day = Window.partitionBy("CustomerID").orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    continued = F.coalesce(F.col("_from") <= F.lag("_to").over(by_day) + gap, F.lit(False))
+    continues = F.coalesce(F.lead("_from").over(by_day) <= F.col("_to") + gap, F.lit(False))
+    shared = (near_midnight.withColumn("_continued", continued).withColumn("overnight", F.col("_continued") | continues)
+              .withColumn("_newest", F.coalesce("_newest", F.when(~F.col("_continued"), F.col("_from"))))
+              .withColumn("_carried", F.when(F.col("_continued"), F.max("_newest").over(earlier)))
+              .where("overnight").select("CustomerID", "day", "overnight", "_carried"))
+    return (marked.join(shared, ["CustomerID", "day"], "left")
+            .withColumn("session_start", F.coalesce("_break", "_carried", "_first"))
+            .withColumn("overnight", F.coalesce("overnight", F.lit(False))).drop("_break", "_first", "_carried"))
+
+
+def _added_up(events: DataFrame, *keys: str) -> DataFrame:
+    """One row per ``keys``, which tell sessions apart.
 
-
-def shopping_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """One row per session: its time, size, products, purchases and what was left in the cart.
-
-    Repeated log rows count once; rows without a readable time are left out.  A
-    product is left in the cart if it was added in the session but neither bought nor removed in it.
     Actions are counted per product first, so that a very long session is added up by many tasks.
     """
-    distinct = events.select("CustomerID", "ProductID", "ActionType", "Timestamp", "ReceivedAt").distinct()
-    timed = distinct.select("CustomerID", "ProductID", "ActionType", parse_event_time("Timestamp").alias("EventTime")).where("EventTime IS NOT NULL")
     action = F.col("ActionType")
-    products = session_starts(timed, gap_minutes).groupBy("CustomerID", "session_start", "ProductID").agg(
+    products = events.groupBy(*keys, "ProductID").agg(
         F.max("EventTime").alias("_end"), F.count(F.lit(1)).alias("_events"), F.count_if(action == "purchase").alias("_bought"),
         F.count_if(action == "add_to_cart").alias("_added"), F.count_if(action == "remove_from_cart").alias("_removed"))
     left = F.col("ProductID").isNotNull() & (F.col("_added") > 0) & (F.col("_bought") == 0) & (F.col("_removed") == 0)
-    return products.groupBy("CustomerID", "session_start").agg(
+    return products.groupBy(*keys).agg(
         F.max("_end").alias("session_end"), F.sum("_events").alias("events"), F.count("ProductID").alias("products"),
         F.sum("_bought").alias("purchases"), F.count_if(left).alias("left_in_cart"))
 
 
+def shopping_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """One row per session: its time, size, products, purchases and what was left in the cart.
+
+    Repeated log rows count once; rows without a readable time are left out.  A
+    product is left in the cart if it was added in the session but neither bought nor removed in it.
+    Events lie together by customer and day already, so only sessions that may pass midnight are shuffled again.
+    """
+    distinct = events.select("CustomerID", "ProductID", "ActionType", "Timestamp", "ReceivedAt").distinct()
+    timed = distinct.select("CustomerID", "ProductID", "ActionType", parse_event_time("Timestamp").alias("EventTime"))
+    started = session_starts(timed, gap_minutes)
+    within_day = _added_up(started.where("NOT overnight"), "CustomerID", "day", "session_start").drop("day")
+    overnight = _added_up(started.where("overnight"), "CustomerID", "session_start")
+    # toDF makes new columns: if a union returns those of the log itself, its parts do not share their shuffles.
+    return within_day.toDF(*overnight.columns).union(overnight)
+
+
 def products_bought_together(items: DataFrame, paired: int = PAIRED_PRODUCTS) -> DataFrame:
     """Pairs of products that some order contains, with their orders and lift.
 

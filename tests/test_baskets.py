@@ -43,6 +43,49 @@ def test_sessions_of_a_very_active_customer(spark):
     assert all(r.session_start == max(s for s in starts if s <= r.EventTime) for r in found)
 
 
+@pytest.mark.parametrize("gap", [30, 1500])
+def test_sessions_across_midnight(spark, gap):
+    """Sessions of any length, breaks at midnight included, with repeated rows and products, follow the plain rule."""
+    draw, rows = random.Random(11), []
+    actions = ["view", "add_to_cart", "remove_from_cart", "purchase", None]
+    for customer in range(40):
+        at = ts("2024-02-27T23:00:00") + timedelta(minutes=draw.randrange(60))
+        for _ in range(60):
+            at += timedelta(minutes=draw.choice([0, 5, 29, 30, 31] if draw.random() < (0.7, 1)[customer % 4 == 0] else [200, 1380, 1440, 1470, 1500, 1501]))
+            rows.append(event(customer, str(at), draw.choice(actions), draw.choice([1, 2, 3, None])))
+    rows += rows[::7]
+    expected, last = {}, {}
+    for row in sorted({tuple(r.items()) for r in rows}, key=lambda r: r[3][1]):
+        customer, product, action, time = row[0][1], row[1][1], row[2][1], ts(row[3][1])
+        if customer not in last or time - last[customer][1] > timedelta(minutes=gap):
+            last[customer] = (time, time)
+        last[customer] = (last[customer][0], time)
+        expected.setdefault((customer, last[customer][0]), []).append((time, product, action))
+
+    def summary(done):
+        by_product = {p: {a for _, q, a in done if q == p} for _, p, _ in done if p is not None}
+        left = sum("add_to_cart" in a and not a & {"purchase", "remove_from_cart"} for a in by_product.values())
+        return max(done, key=lambda e: e[0])[0], len(done), len(by_product), sum(a == "purchase" for _, _, a in done), left
+
+    found = baskets.shopping_sessions(table(spark, "behavior_events", rows), gap).collect()
+    assert len(found) == len(expected)
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in found} == {k: summary(v) for k, v in expected.items()}
+
+
+def test_events_without_a_customer_have_no_session(spark):
+    rows = [event(None, "2024-05-01 09:50:00"), event(None, None), event(3, None), event(3, "2024-05-01 23:59:00", None, None)]
+    assert [r.CustomerID for r in baskets.shopping_sessions(table(spark, "behavior_events", rows)).collect()] == [3]
+
+
+def test_sessions_within_a_day_are_shuffled_once_by_day(spark):
+    """Besides dropping repeated rows; what is shuffled again holds customers who act near midnight."""
+    rows = [event(c, f"2024-05-01 {8 + c % 9:02}:{m:02}:00", "view", c + m) for c in range(300) for m in (0, 20, 55)]
+    sessions = baskets.shopping_sessions(table(spark, "behavior_events", rows))
+    plan = sessions._jdf.queryExecution().executedPlan().toString()
+    within_day = plan[:plan.index("SortMergeJoin" if "SortMergeJoin" in plan else "BroadcastHashJoin")]
+    assert "Exchange" not in within_day and sessions.count() == 600
+
+
 @pytest.mark.parametrize("paired", [2, 1000])
 def test_pairs_of_products(spark, paired):
     orders = {1: [1, 2], 2: [1, 1, 2], 3: [1], 4: [3]}
