Shopping sessions: do not merge the shuffled days into few large tasks

Symptom: On large logs the last step of shopping_sessions sorted and counted millions of events in a single task, because these rows compress well and Spark merges partitions by their compressed size.
Evidence: On 30 million events, with 96 shuffle partitions, that step ran in 13 tasks, and one of them used 1,812 MB of execution memory; before sessions were ordered by day, the most was 705 MB.
Fix: Customers' days are dealt to as many tasks as the session's shuffles have.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1487 -> 863 s, shuffle 7.29 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.62 GB, longest task 38 -> 19 s, peak JVM execution memory of a task 738 -> 403 MB; at 6 GB of input CPU 7667 -> 3605 s, shuffle 44.55 -> 13.62 GB, spill 0.00 -> 0.00 GB, read 7.39 -> 3.70 GB, longest task 56 -> 19 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 1 GB of input CPU 1422 -> 879 s, shuffle 6.64 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 0.60 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 772 -> 403 MB.

@@ -28,7 +28,10 @@ def session_starts(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
     """
     gap, one_day = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES"), F.expr("INTERVAL 1 DAY")
     in_day = Window.partitionBy("CustomerID", "day").orderBy("EventTime")
-    timed = events.withColumn("day", F.to_date("EventTime")).where("CustomerID IS NOT NULL AND day IS NOT NULL")
+    # A fixed number keeps Spark from merging partitions: few but large tasks would need much memory to sort and count these small rows.
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    timed = (events.withColumn("day", F.to_date("EventTime")).where("CustomerID IS NOT NULL AND day IS NOT NULL")
+             .repartition(partitions, "CustomerID", "day"))
     after_break = F.when(F.col("EventTime") > F.lag("EventTime").over(in_day) + gap, F.col("EventTime"))
     # Null until the first break of the day.
     marked = (timed.withColumn("_break", after_break).withColumn("_break", F.max("_break").over(in_day))

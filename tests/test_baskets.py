@@ -86,6 +86,13 @@ def test_sessions_within_a_day_are_shuffled_once_by_day(spark):
     assert "Exchange" not in within_day and sessions.count() == 600
 
 
+def test_days_are_not_merged_into_few_tasks(spark):
+    """Also a small log is dealt to as many tasks as a shuffle has, so that a task's memory does not depend on how well rows compress."""
+    log = table(spark, "behavior_events", [event(c, "2024-05-01 09:50:00") for c in range(300)])
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert baskets.shopping_sessions(log).rdd.getNumPartitions() >= partitions
+
+
 @pytest.mark.parametrize("paired", [2, 1000])
 def test_pairs_of_products(spark, paired):
     orders = {1: [1, 2], 2: [1, 1, 2], 3: [1], 4: [3]}
